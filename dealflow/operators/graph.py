@@ -5,9 +5,9 @@ adjacency array per page: a hub page with millions of links would otherwise be
 one huge row in one task.  The edges are hash-partitioned by ``src`` once and
 cached, so each round's join with the ranks shuffles only the ranks, and the
 sum of contributions is a partial-then-final aggregation that stays balanced
-even when one page receives a tenth of all links.  Each round's ranks are
-written to the shared folder, which bounds the plan and the lineage and lets a
-lost executor's work restart from the last round instead of from the input.
+even when one page receives a tenth of all links.  Every few rounds the ranks
+are written to the shared folder, which bounds the plan and the lineage and
+lets a lost executor's work restart from the last save instead of the input.
 """
 
 from __future__ import annotations
@@ -152,27 +152,52 @@ def pagerank_run(
     keep_all_nodes: bool = False,
     partitions: int | None = None,
     tolerance: float | None = None,
+    save_every: int = 5,
 ) -> PageRankResult:
     """Run the recurrence for ``rounds`` rounds, or until stable if ``tolerance``
-    is given: a round that keeps the same set of ranked pages and moves no rank
-    by more than ``tolerance`` ends the run (``rounds`` is then the cap)."""
+    is given: the first round that keeps the same set of ranked pages and
+    moves no rank by more than ``tolerance`` ends the run (``rounds`` is then
+    the cap).
+
+    Rounds between saves stay one lazy plan: the ranks come out of the
+    aggregation already partitioned by page, so the next round's join reuses
+    that partitioning and each round costs a single shuffle.  Every
+    ``save_every`` rounds, and at the end, the ranks are written to the shared
+    folder, which bounds both the plan and the recomputation after a failure.
+    In stable mode each round is cached by the one job that checks it.
+    """
     spark: SparkSession = edges.sparkSession
     graph = _Graph(edges, partitions)
     base = run_dir(spark, "pagerank")
+    cached: list[DataFrame] = []
     try:
         all_nodes = graph.nodes() if keep_all_nodes else None
         start = all_nodes if keep_all_nodes else graph.sources()
         ranks = _save_round(start.withColumn("rank", F.lit(1.0)), base, 0)
         done = 0
+        saved = True
         while done < rounds:
-            new = _save_round(graph.step(ranks, damping, all_nodes), base, done + 1)
+            new = graph.step(ranks, damping, all_nodes)
             done += 1
-            if tolerance is not None and _is_stable(ranks, new, tolerance):
-                ranks = new
-                break
+            saved = done % save_every == 0
+            if saved:
+                new = _save_round(new, base, done)
+                for df in cached:
+                    df.unpersist()
+                cached.clear()
+            elif tolerance is not None:
+                new = new.persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(new)
+            stable = tolerance is not None and _is_stable(ranks, new, tolerance)
             ranks = new
+            if stable:
+                break
+        if not saved:
+            ranks = _save_round(ranks, base, done)
         return PageRankResult(ranks, done)
     finally:
+        for df in cached:
+            df.unpersist()
         graph.release()
 
 
