@@ -85,5 +85,10 @@ def load_staged(spark: SparkSession, folder: str, table: str, separator: str = "
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
-    """Tables and views of ``database``: (namespace, tableName, isTemporary)."""
-    return spark.sql(f"SHOW TABLES IN {_quote(database)}")
+    """Tables and views of ``database``: (namespace, tableName, isTemporary).
+
+    ``SHOW TABLES`` also lists the session's temporary views, which belong to
+    no database; they are left out.
+    """
+    listed = spark.sql(f"SHOW TABLES IN {_quote(database)}")
+    return listed.filter(F.col("namespace") == database)
