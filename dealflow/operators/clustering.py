@@ -19,6 +19,8 @@ Lloyd's algorithm is written here as DataFrame passes that serve every
   summed inside each task before any shuffle;
 * a cluster that loses all its points keeps its centre; iterations stop when
   no centre moves more than ``tol`` or after ``max_iter``;
+* the centres of an iteration are cached, and written to the shared folder
+  every few iterations, so a lost executor recomputes at most a few steps;
 * the run with the lowest cost (sum of squared distances) wins per group.
 """
 
@@ -117,7 +119,8 @@ def _seed(points: DataFrame, features: Sequence[str], runs: int, k: int, seed: i
     return centres
 
 
-def _iterate(points: DataFrame, centres: DataFrame, features: Sequence[str], runs: int, k: int, tol: float, base: str, step: int) -> tuple[DataFrame, float]:
+def _iterate(points: DataFrame, centres: DataFrame, features: Sequence[str], runs: int, k: int) -> DataFrame:
+    """One Lloyd step for every (group, run): new centres and how far each moved."""
     stats = (
         _nearest_per_run(points, centres, features, runs, k)
         .groupBy(GROUP, "run", "cluster")
@@ -132,12 +135,7 @@ def _iterate(points: DataFrame, centres: DataFrame, features: Sequence[str], run
     for f in features:
         d = (F.coalesce(F.col(f"s_{f}") / F.col("n"), F.col(f"o_{f}")) - F.col(f"o_{f}")) ** 2
         shift = d if shift is None else shift + d
-    new = materialize(
-        moved.select(GROUP, "run", "cluster", *new_cols, shift.alias("shift")),
-        f"{base}/iter={step}",
-    )
-    biggest = new.agg(F.max("shift")).first()[0] or 0.0
-    return new.drop("shift"), biggest
+    return moved.select(GROUP, "run", "cluster", *new_cols, shift.alias("shift"))
 
 
 def kmeans(
@@ -149,12 +147,15 @@ def kmeans(
     runs: int = 10,
     seed: int = 42,
     tol: float = 1e-9,
+    save_every: int = 5,
 ) -> KMeansModel:
     """Fit k-means on ``features`` (numeric columns) separately for every
     ``group``; the lowest-cost of ``runs`` seeded runs wins per group.
 
     Rows with a null feature are left out; groups with fewer than ``k``
-    distinct points are skipped.
+    distinct points are skipped.  Each iteration's centres are cached by the
+    job that measures how far they moved, and written to the shared folder
+    every ``save_every`` iterations, which bounds the lineage.
     """
     spark = points.sparkSession
     features = list(features)
@@ -173,10 +174,21 @@ def kmeans(
         ),
         f"{base}/points",
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    cached: list[DataFrame] = []
     try:
         centres = _seed(pts, features, runs, k, seed)
-        for step in range(max_iter):
-            centres, biggest = _iterate(pts, centres, features, runs, k, tol, base, step)
+        for step in range(1, max_iter + 1):
+            new = _iterate(pts, centres, features, runs, k)
+            if step % save_every == 0:
+                new = materialize(new, f"{base}/iter={step}")
+                for df in cached:
+                    df.unpersist()
+                cached.clear()
+            else:
+                new = new.persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(new)
+            biggest = new.agg(F.max("shift")).first()[0] or 0.0
+            centres = new.drop("shift")
             if biggest <= tol * tol:
                 break
         cost = (
@@ -193,6 +205,8 @@ def kmeans(
         )
         out = materialize(chosen.select(GROUP, "cluster", *features, "cost"), f"{base}/centers")
     finally:
+        for df in cached:
+            df.unpersist()
         pts.unpersist()
     return KMeansModel(_ungroup(out, group), group, features, k)
 

@@ -109,19 +109,21 @@ def is_status_update() -> F.Column:
     return cond
 
 
-def merge_feed(current: DataFrame, feed_rows: DataFrame) -> DataFrame:
-    """Upsert decoded feed rows into the current purchase table.
-
-    ``current`` holds one row per purchase id.  Full feed records compete with
-    the current row: greatest charged_at, then greatest state, then a feed
-    record over the current row.  Then the latest status update of the id (by
+def merge_feed(purchases: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Upsert decoded feed rows into the purchase table.
+
+    Per purchase id the candidates are the purchase rows and the full feed
+    records: greatest charged_at, then greatest state, then a feed record over
+    a purchase row, then the greatest row as text.  Among purchase rows alone
+    this is exactly :func:`latest_state`, so the current row and the merge are
+    found in one aggregation.  Then the latest status update of the id (by
     charged_at, then state) replaces state and charged_at when its charged_at
     is greater.  Updates for unknown ids are dropped.  The rule only takes
     maxima, so applying the same lines again changes nothing.
     """
     flagged = feed_rows.withColumn("is_update", is_status_update())
     full = flagged.filter(~F.col("is_update")).select(*PURCHASE_COLUMNS).withColumn("src", F.lit(1))
-    base = current.select(*PURCHASE_COLUMNS).withColumn("src", F.lit(0))
+    base = purchases.select(*PURCHASE_COLUMNS).withColumn("src", F.lit(0))
     candidates = base.unionByName(full)
     order = [
         F.col("charged_at"),

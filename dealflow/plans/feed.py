@@ -55,8 +55,7 @@ def purchase_feed_merge(
     leaves the result unchanged.
     """
     feed = feed_lines(spark, data_dir)
-    current = ops.latest_state(read_table(spark, data_dir, PURCHASES))
-    merged = ops.merge_feed(current, ops.accepted_feed(feed))
+    merged = ops.merge_feed(read_table(spark, data_dir, PURCHASES), ops.accepted_feed(feed))
     if quarantine:
         tables.append(ops.feed_rejects(feed), quarantine)
     if table:
