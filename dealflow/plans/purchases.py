@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.functions.ratings import is_positive
+from dealflow.functions.ratings import is_positive, positive_flag
 from dealflow.operators import purchases as ops
 from dealflow.operators.relational import hash_split, top_k_per_group
 from dealflow.session import read_table
@@ -52,13 +52,33 @@ def monthly_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deal category: purchases, positive purchases and buyers (inner join).
 
-    ``deals`` is the dimension: the join is planned by Catalyst, which
-    broadcasts it only when its measured size is under the broadcast limit and
-    otherwise shuffles both sides; AQE splits a skewed partition of a hot deal.
+    Purchases are first reduced to one row per (deal, buyer) with its counts,
+    so the join carries distinct pairs instead of every purchase row (a buyer
+    who buys one deal often costs one row).  Counts stay exact because they are
+    summed, and buyers stay exact because they are counted distinct after the
+    join.  ``deals`` is the dimension: Catalyst broadcasts it only when its
+    measured size is under the broadcast limit and otherwise shuffles both
+    sides; AQE splits a skewed partition of a hot deal.
     """
     deals = read_table(spark, data_dir, DEALS).select(F.col("id").alias("deal_id"), "category")
-    joined = purchases(spark, data_dir).join(deals, "deal_id")
-    return ops.activity(joined, ["category"], "person_id", "buyers")
+    pairs = (
+        purchases(spark, data_dir)
+        .filter(F.col("deal_id").isNotNull())
+        .groupBy("deal_id", "person_id")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(positive_flag(F.col("aasm_state"))).alias("pos"),
+        )
+    )
+    return (
+        pairs.join(deals, "deal_id")
+        .groupBy("category")
+        .agg(
+            F.sum("n").cast("bigint").alias("purchases"),
+            F.sum("pos").cast("bigint").alias("positive"),
+            F.countDistinct("person_id").alias("buyers"),
+        )
+    )
 
 
 def top_deals_per_city(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
