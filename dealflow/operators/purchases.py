@@ -152,23 +152,27 @@ def merge_feed(purchases: DataFrame, feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def late_lines(feed_rows: DataFrame) -> DataFrame:
-    """Decoded feed rows whose daily file is dated after the purchase day.
+def late_days(file_name: F.Column, purchase_time: F.Column) -> F.Column:
+    """Whole days between the purchase day and the day of the file that carried
+    the line; null when either date is missing or invalid.
 
     The file day is the ``YYYY-MM-DD`` in the file name; the purchase day is the
     first ten characters of purchase_time when they form a valid date.
     """
-    file_day = F.try_to_date(F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
-    head = F.substring("purchase_time", 1, 10)
-    purchase_day = F.when(
-        head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd")
-    )
+    file_day = F.try_to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    head = F.substring(purchase_time, 1, 10)
+    purchase_day = F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.datediff(file_day, purchase_day)
+
+
+def late_lines(feed_rows: DataFrame) -> DataFrame:
+    """Decoded feed rows whose daily file is dated after the purchase day."""
     return (
         feed_rows.select(
             "file_name",
             "purchase_id",
             "purchase_time",
-            F.datediff(file_day, purchase_day).alias("days_late"),
+            late_days(F.col("file_name"), F.col("purchase_time")).alias("days_late"),
         )
         .filter(F.col("days_late") > 0)
         .withColumn("days_late", F.col("days_late").cast("int"))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.functions.warehouse import DOUBLE_FORM
 from dealflow.operators import purchases as ops
+from dealflow.schemas import PURCHASES as PURCHASE_SCHEMA
 from dealflow.sources import tables
 from dealflow.sources.files import read_lzo_lines
 from dealflow.session import read_table, run_dir
@@ -41,6 +43,32 @@ def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_lines(rows)
 
 
+def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality per daily file: lines, loaded lines, rejects by reason,
+    status updates among the loaded lines, and loaded lines that arrived late.
+
+    One pass over the feed: every line is classified and decoded once, then
+    counted per file with a partial-then-final aggregation.
+    """
+    feed = ops.classify_feed(feed_lines(spark, data_dir))
+    rows = ops.parse_feed(feed, keep=["file_name", "reason"])
+    late = ops.late_days(F.col("file_name"), F.col("purchase_time"))
+    loaded = F.col("reason").isNull()
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        count_if(loaded).alias("loaded"),
+        count_if(F.col("reason") == "blank").alias("blank"),
+        count_if(F.col("reason") == "short").alias("short"),
+        count_if(F.col("reason") == "bad_id").alias("bad_id"),
+        count_if(loaded & ops.is_status_update()).alias("status_updates"),
+        count_if(loaded & (F.coalesce(late, F.lit(0)) > 0)).alias("late"),
+    )
+
+
 def purchase_feed_merge(
     spark: SparkSession,
     data_dir: str,
@@ -125,6 +153,49 @@ WHERE value = '' OR len({_FIELDS}) < 30
    OR NOT regexp_full_match({_FIELDS}[1], '-?[0-9]+') OR TRY_CAST({_FIELDS}[1] AS BIGINT) IS NULL
 """
 
+def _decoded_is_null_sql(i: int, data_type) -> str:
+    """DuckDB condition: field ``i`` (1-based) of ``f`` decodes to null."""
+    raw = f"f[{i}]"
+    base = f"({raw} IS NULL OR {raw} = '\\N'"
+    name = data_type.simpleString()
+    if name in ("bigint", "int"):
+        return base + f" OR NOT regexp_full_match({raw}, '-?[0-9]+') OR TRY_CAST({raw} AS {name.upper()}) IS NULL)"
+    if name in ("double", "float"):
+        return base + f" OR NOT regexp_full_match({raw}, '{DOUBLE_FORM[1:-1]}'))"
+    return base + ")"
+
+
+_STATUS_UPDATE_SQL = " AND ".join(
+    _decoded_is_null_sql(i + 1, f.dataType)
+    for i, f in enumerate(PURCHASE_SCHEMA.fields)
+    if f.name not in ops.STATUS_COLUMNS
+)
+
+FEED_FILE_SUMMARY_SQL = rf"""
+WITH c AS (
+  SELECT file_name, {_FIELDS} AS f,
+    CASE WHEN value = '' THEN 'blank'
+         WHEN len({_FIELDS}) < 30 THEN 'short'
+         WHEN NOT regexp_full_match({_FIELDS}[1], '-?[0-9]+')
+              OR TRY_CAST({_FIELDS}[1] AS BIGINT) IS NULL THEN 'bad_id' END AS reason
+  FROM purchase_text),
+d AS (
+  SELECT *,
+    TRY_STRPTIME(regexp_extract(file_name, '(\d{{4}}-\d{{2}}-\d{{2}})', 1), '%Y-%m-%d')::DATE AS file_day,
+    CASE WHEN f[2] <> '\N' AND regexp_full_match(substr(f[2], 1, 10), '\d{{4}}-\d{{2}}-\d{{2}}')
+         THEN TRY_STRPTIME(substr(f[2], 1, 10), '%Y-%m-%d')::DATE END AS p_day
+  FROM c)
+SELECT file_name,
+  count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE reason IS NULL)::BIGINT AS loaded,
+  count(*) FILTER (WHERE reason = 'blank')::BIGINT AS blank,
+  count(*) FILTER (WHERE reason = 'short')::BIGINT AS short,
+  count(*) FILTER (WHERE reason = 'bad_id')::BIGINT AS bad_id,
+  count(*) FILTER (WHERE reason IS NULL AND {_STATUS_UPDATE_SQL})::BIGINT AS status_updates,
+  count(*) FILTER (WHERE reason IS NULL AND date_diff('day', p_day, file_day) > 0)::BIGINT AS late
+FROM d GROUP BY file_name
+"""
+
 LATE_FEED_LINES_SQL = rf"""
 WITH ok AS (
   SELECT file_name, {_FIELDS} AS f FROM purchase_text

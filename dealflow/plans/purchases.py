@@ -94,6 +94,22 @@ def top_deals_per_city(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     ).withColumn("rank", F.col("rank").cast("int"))
 
 
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers who bought the same deal, positively, on two or more purchase days:
+    (person_id, deal_id, days, first_day, last_day)."""
+    return (
+        purchases(spark, data_dir)
+        .filter(F.col("person_id").isNotNull() & F.col("deal_id").isNotNull() & is_positive(F.col("aasm_state")))
+        .groupBy("person_id", "deal_id")
+        .agg(
+            F.countDistinct("purchase_day").alias("days"),
+            F.min("purchase_day").alias("first_day"),
+            F.max("purchase_day").alias("last_day"),
+        )
+        .filter(F.col("days") >= 2)
+    )
+
+
 def purchase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases without exact repeated rows."""
     return ops.dedup(purchases(spark, data_dir))
@@ -171,6 +187,14 @@ SELECT city_id, deal_id, positive, rank::INTEGER AS rank FROM (
 WHERE rank <= 5
 """
 
+REPEAT_BUYERS_SQL = f"""
+SELECT person_id, deal_id, count(DISTINCT purchase_day)::BIGINT AS days,
+       min(purchase_day) AS first_day, max(purchase_day) AS last_day
+FROM purchases
+WHERE person_id IS NOT NULL AND deal_id IS NOT NULL AND {_POSITIVE}
+GROUP BY person_id, deal_id HAVING count(DISTINCT purchase_day) >= 2
+"""
+
 DISTINCT_PURCHASES_SQL = "SELECT DISTINCT * FROM purchases"
 
 LATEST_PURCHASE_STATE_SQL = f"""

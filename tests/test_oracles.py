@@ -39,6 +39,8 @@ CASES = {
     "coordinate_parse_audit": (deals.coordinate_parse_audit, deals.COORDINATE_AUDIT_SQL),
     "purchase_feed_rejects": (feed.purchase_feed_rejects, feed.FEED_REJECTS_SQL),
     "late_feed_lines": (feed.late_feed_lines, feed.LATE_FEED_LINES_SQL),
+    "feed_file_summary": (feed.feed_file_summary, feed.FEED_FILE_SUMMARY_SQL),
+    "repeat_buyers": (purchases.repeat_buyers, purchases.REPEAT_BUYERS_SQL),
     "factor_scores": (recommend.factor_scores, recommend.FACTOR_SCORES_SQL),
     "factor_top_k": (recommend.factor_top_k, recommend.FACTOR_TOP_5_SQL),
     "delimited_sql_join": (files.delimited_sql_join, files.WEIGHT_AGE_JOIN_SQL),
