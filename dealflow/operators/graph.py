@@ -2,10 +2,12 @@
 
 PageRank iterates on flat ``(src, dst, out_degree)`` edges instead of one
 adjacency array per page: a hub page with millions of links would otherwise be
-one huge row in one task.  The edges are hash-partitioned by ``src`` once and
-cached, so each round's join with the ranks shuffles only the ranks, and the
-sum of contributions is a partial-then-final aggregation that stays balanced
-even when one page receives a tenth of all links.  Every few rounds the ranks
+one huge row in one task.  The edges are hash-partitioned by source once and
+cached (pages with very many out-links are salted over several partitions, so
+no task gets a hub's whole share), each round's join with the ranks needs no
+shuffle of the edges, and the sum of contributions is a partial-then-final
+aggregation that stays balanced even when one page receives a tenth of all
+links.  Every few rounds the ranks
 are written to the shared folder, which bounds the plan and the lineage and
 lets a lost executor's work restart from the last save instead of the input.
 """
@@ -77,18 +79,46 @@ class PageRankResult:
 
 
 class _Graph:
-    """Distinct edges with their source's out-degree, partitioned by source."""
+    """Distinct edges with their source's out-degree, cached for the rounds.
+
+    Edges are hash-partitioned by source, the partitioning the ranks come out
+    of each round's aggregation, so the join needs no shuffle of either side.
+    A page with more out-links than one partition's share of all edges would
+    make one task do that page's whole share every round.  When such hot pages
+    exist, each is split over ``ceil(out_degree / share)`` salts by a hash of
+    the destination, the edges are partitioned by (source, salt), and each
+    hot page's rank row is copied once per salt before the join; the ranks are
+    then shuffled each round, which costs far less than a skewed task.  At most
+    ``partitions`` pages can be hot (their out-links add up to at most all
+    edges), so the table of hot pages has a proven bound and is broadcast.
+    """
 
     def __init__(self, edges: DataFrame, partitions: int | None):
         spark = edges.sparkSession
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         dist = distinct_edges(edges)
         out_deg = dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-        self.edges = (
-            dist.join(out_deg, "src")
-            .repartition(n, "src")
+        with_deg = dist.join(out_deg, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        share = max(1, -(-with_deg.count() // n))
+        salts = F.least(F.lit(n), F.ceil(F.col("out_degree") / F.lit(share))).cast("int")
+        self.hot = (
+            out_deg.filter(F.col("out_degree") > share)
+            .select(F.col("src").alias("node"), salts.alias("salts"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        self.salted = self.hot.count() > 0
+        if self.salted:
+            cached = (
+                with_deg.join(F.broadcast(self.hot.withColumnRenamed("node", "src")), "src", "left")
+                .withColumn("salt", F.pmod(F.xxhash64("dst"), F.coalesce(F.col("salts"), F.lit(1))).cast("int"))
+                .drop("salts")
+                .repartition(n, "src", "salt")
+            )
+        else:
+            cached = with_deg.repartition(n, "src")
+        self.edges = cached.persist(StorageLevel.MEMORY_AND_DISK)
+        self.edges.count()
+        with_deg.unpersist()
         self.partitions = n
 
     def sources(self) -> DataFrame:
@@ -101,9 +131,20 @@ class _Graph:
             .distinct()
         )
 
+    def _joined(self, ranks: DataFrame) -> DataFrame:
+        if not self.salted:
+            return self.edges.join(ranks, self.edges.src == ranks.node)
+        copies = F.coalesce(F.col("salts"), F.lit(1))
+        salted = ranks.join(F.broadcast(self.hot), "node", "left").select(
+            "node", "rank", F.explode(F.sequence(F.lit(0), copies - 1)).alias("rank_salt")
+        )
+        return self.edges.join(
+            salted, (self.edges.src == salted.node) & (self.edges.salt == salted.rank_salt)
+        )
+
     def step(self, ranks: DataFrame, damping: float, all_nodes: DataFrame | None) -> DataFrame:
         received = (
-            self.edges.join(ranks, self.edges.src == ranks.node)
+            self._joined(ranks)
             .select("dst", (F.col("rank") / F.col("out_degree")).alias("share"))
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum("share").alias("received"))
@@ -119,6 +160,7 @@ class _Graph:
 
     def release(self) -> None:
         self.edges.unpersist()
+        self.hot.unpersist()
 
 
 def _save_round(ranks: DataFrame, base: str, round_no: int) -> DataFrame:

@@ -73,3 +73,45 @@ def test_until_stable_law(spark):
     final = ranks(run.ranks)
     assert again.keys() == final.keys()
     assert max(abs(again[k] - final[k]) for k in final) <= 1e-5
+
+
+def brute_pagerank(pairs, rounds, keep_all=False):
+    edges = sorted(set(pairs))
+    out = {}
+    for s, d in edges:
+        out.setdefault(s, []).append(d)
+    nodes = {s for s, _ in edges} | {d for _, d in edges}
+    ranks = {n: 1.0 for n in (nodes if keep_all else out)}
+    for _ in range(rounds):
+        got = {}
+        for s, dsts in out.items():
+            if s in ranks:
+                for d in dsts:
+                    got[d] = got.get(d, 0.0) + ranks[s] / len(dsts)
+        if keep_all:
+            ranks = {n: 0.15 + 0.85 * got.get(n, 0.0) for n in nodes}
+        else:
+            ranks = {n: 0.15 + 0.85 * v for n, v in got.items()}
+    return ranks
+
+
+@pytest.mark.parametrize("keep_all", [False, True])
+def test_hot_source_is_salted(spark, keep_all):
+    import random
+
+    rng = random.Random(7)
+    pages = [f"p{i}" for i in range(60)]
+    pairs = [("hub", p) for p in pages]  # one page links to every other page
+    pairs += [(rng.choice(pages), rng.choice(pages + ["hub"])) for _ in range(80)]
+    e = edges(spark, [f"{s},{d}" for s, d in pairs])
+    g = graph._Graph(e, 4)
+    try:
+        hot = {r["node"]: r["salts"] for r in g.hot.collect()}
+        assert list(hot) == ["hub"] and hot["hub"] > 1 and g.salted
+    finally:
+        g.release()
+    got = ranks(graph.pagerank(e, 6, keep_all_nodes=keep_all, partitions=4))
+    want = brute_pagerank(pairs, 6, keep_all)
+    assert got.keys() == want.keys()
+    for node in want:
+        assert got[node] == pytest.approx(want[node], abs=1e-9)
