@@ -230,8 +230,8 @@ def assign(points: DataFrame, model: KMeansModel) -> DataFrame:
     if group:
         joined = points.join(model.centers.groupBy(*group).agg(gathered), group)
     else:
-        # Without groups the centres are one row of k points.
-        joined = points.crossJoin(F.broadcast(model.centers.agg(gathered)))
+        # Without groups the centres are one array of k points: a scalar subquery.
+        joined = points.withColumn("cs", model.centers.agg(gathered).scalar())
     pt = [F.col(f).cast("double") for f in features]
     best = F.array_min(
         F.transform("cs", lambda c: F.struct(_sq_dist(pt, c, features).alias("d2"), c["cluster"].alias("cluster")))

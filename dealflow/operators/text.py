@@ -65,12 +65,15 @@ def repeated_lines(lines: DataFrame, value: str = "value", source: str = "file_n
 
 def text_size(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row: lines, tokens and distinct tokens of the text."""
-    counts = word_count(lines, value).agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.count(F.lit(1)).alias("distinct_words"),
+    totals = word_count(lines, value).agg(
+        F.struct(
+            F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("tokens"),
+            F.count(F.lit(1)).alias("distinct_words"),
+        )
+    ).scalar()
+    return lines.agg(F.count(F.lit(1)).alias("lines")).select(
+        "lines", totals["tokens"].alias("tokens"), totals["distinct_words"].alias("distinct_words")
     )
-    n_lines = lines.agg(F.count(F.lit(1)).alias("lines"))
-    return n_lines.crossJoin(counts).select("lines", "tokens", "distinct_words")
 
 
 def approx_distinct_words(lines: DataFrame, value: str = "value", rsd: float = 0.01) -> DataFrame:
@@ -88,13 +91,11 @@ def frequent_words(lines: DataFrame, support: float, value: str = "value") -> Da
     """Tokens whose share of all tokens is at least ``support``, with counts.
 
     The counts are exact (a partial-then-final hash aggregation), which is
-    within any error allowance; the total is a one-row aggregate joined to
-    every count without moving the counts.
+    within any error allowance; the total is a scalar subquery over the same
+    counts, evaluated once.
     """
     counts = word_count(lines, value)
-    total = counts.agg(F.sum("count").alias("total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("count") >= F.lit(support) * F.col("total"))
-        .select("word", F.col("count").alias("est_count"))
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.filter(F.col("count") >= F.lit(support) * total).select(
+        "word", F.col("count").alias("est_count")
     )
