@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators import deals as ops
+from dealflow.plans import warehouse_sql as wsql
+from dealflow.schemas import DEALS as DEAL_SCHEMA
 from dealflow.sources import tables
 from dealflow.sources.files import write_lines
 from dealflow.session import materialize, read_table, run_dir
@@ -137,3 +139,34 @@ SELECT CASE WHEN x.lat_long_array IS NULL OR len(x.lat_long_array) = 0 THEN 'no_
 FROM deals x JOIN d ON x.id = d.id JOIN l ON x.id = l.id
 GROUP BY 1
 """
+
+_DEAL_LINES = "(SELECT value, string_split(value, chr(9)) AS f FROM deal_tsv)"
+
+DECODED_DEAL_LINES_SQL = f"""
+SELECT
+  {wsql.decoded_columns(DEAL_SCHEMA)}
+FROM {_DEAL_LINES}
+"""
+
+_ALL_OTHER_FIT = " AND ".join(wsql.fits(i + 1, fld) for i, fld in enumerate(DEAL_SCHEMA.fields) if i > 0)
+DEAL_LINE_REJECTS_SQL = f"""
+SELECT value, reason FROM (
+  SELECT value,
+    CASE WHEN value = '' THEN 'blank'
+         WHEN len(f) < 30 THEN 'short'
+         WHEN NOT {wsql.id_ok()} THEN 'bad_id'
+         WHEN NOT ({_ALL_OTHER_FIT}) THEN 'bad_value' END AS reason
+  FROM {_DEAL_LINES})
+WHERE reason IS NOT NULL
+"""
+
+MERGED_DEALS_SQL = f"""
+WITH incoming AS (
+  SELECT * EXCLUDE (line) FROM (
+    SELECT value AS line, {wsql.decoded_columns(DEAL_SCHEMA)} FROM {_DEAL_LINES})
+  WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY line DESC) = 1)
+SELECT * FROM deals WHERE id NOT IN (SELECT id FROM incoming)
+UNION ALL
+SELECT * FROM incoming
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.warehouse import DOUBLE_FORM
 from dealflow.operators import purchases as ops
+from dealflow.plans import warehouse_sql as wsql
 from dealflow.schemas import PURCHASES as PURCHASE_SCHEMA
 from dealflow.sources import tables
 from dealflow.sources.files import read_lzo_lines
@@ -213,3 +214,57 @@ e AS (
 SELECT file_name, purchase_id, purchase_time, date_diff('day', p_day, file_day)::INTEGER AS days_late
 FROM e WHERE date_diff('day', p_day, file_day) > 0
 """
+
+_ACCEPTED_LINES = f"""(
+  SELECT file_name, value, {_FIELDS} AS f FROM purchase_text
+  WHERE value <> '' AND len({_FIELDS}) >= 30 AND {wsql.id_ok()})"""
+
+DECODED_ACCEPTED_FEED_SQL = f"""
+SELECT
+  {wsql.decoded_columns(PURCHASE_SCHEMA)}
+FROM {_ACCEPTED_LINES}
+"""
+
+CURRENT_STATUS_FROM_FEED_SQL = f"""
+SELECT purchase_id, aasm_state, charged_at, file_name FROM (
+  SELECT file_name, {wsql.decoded_columns(PURCHASE_SCHEMA)} FROM {_ACCEPTED_LINES})
+QUALIFY row_number() OVER (
+  PARTITION BY purchase_id
+  ORDER BY charged_at DESC NULLS LAST, aasm_state DESC NULLS LAST, file_name DESC NULLS LAST) = 1
+"""
+
+_FEED_COLUMNS = ", ".join(f.name for f in PURCHASE_SCHEMA.fields)
+_OTHER_NULL = " AND ".join(
+    f"{f.name} IS NULL" for f in PURCHASE_SCHEMA.fields if f.name not in ops.STATUS_COLUMNS
+)
+_TEXT_ORDER = ", ".join(f"{f.name}::VARCHAR DESC NULLS LAST" for f in PURCHASE_SCHEMA.fields)
+_NEWER = "u.u_charged_at IS NOT NULL AND (w.charged_at IS NULL OR u.u_charged_at > w.charged_at)"
+_MERGED_SELECT = ", ".join(
+    f"CASE WHEN {_NEWER} THEN u.u_charged_at ELSE w.charged_at END AS charged_at"
+    if f.name == "charged_at"
+    else f"CASE WHEN {_NEWER} THEN u.u_state ELSE w.aasm_state END AS aasm_state"
+    if f.name == "aasm_state"
+    else f"w.{f.name}"
+    for f in PURCHASE_SCHEMA.fields
+)
+MERGED_PURCHASES_SQL = f"""
+WITH feed AS (
+  SELECT {_FEED_COLUMNS}, ({_OTHER_NULL}) AS is_update FROM ({DECODED_ACCEPTED_FEED_SQL})),
+candidates AS (
+  SELECT {_FEED_COLUMNS}, 0 AS src FROM purchases WHERE purchase_id IS NOT NULL
+  UNION ALL
+  SELECT {_FEED_COLUMNS}, 1 AS src FROM feed WHERE NOT is_update),
+winners AS (
+  SELECT * EXCLUDE (src) FROM candidates
+  QUALIFY row_number() OVER (
+    PARTITION BY purchase_id
+    ORDER BY charged_at DESC NULLS LAST, aasm_state DESC NULLS LAST, src DESC, {_TEXT_ORDER}) = 1),
+updates AS (
+  SELECT purchase_id, charged_at AS u_charged_at, aasm_state AS u_state FROM feed
+  WHERE is_update AND charged_at IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY purchase_id ORDER BY charged_at DESC, aasm_state DESC NULLS LAST) = 1)
+SELECT {_MERGED_SELECT}
+FROM winners w LEFT JOIN updates u
+  ON w.purchase_id = u.purchase_id
+"""

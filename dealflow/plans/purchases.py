@@ -206,3 +206,9 @@ SELECT * EXCLUDE (rn) FROM (
   FROM purchases WHERE purchase_id IS NOT NULL)
 WHERE rn = 1
 """
+
+DEAL_DAILY_COUNTS_SQL = f"""
+SELECT deal_id, purchase_day, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE {_POSITIVE})::BIGINT AS positive
+FROM purchases GROUP BY deal_id, purchase_day
+"""

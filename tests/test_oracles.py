@@ -44,6 +44,13 @@ CASES = {
     "factor_scores": (recommend.factor_scores, recommend.FACTOR_SCORES_SQL),
     "factor_top_k": (recommend.factor_top_k, recommend.FACTOR_TOP_5_SQL),
     "delimited_sql_join": (files.delimited_sql_join, files.WEIGHT_AGE_JOIN_SQL),
+    "deal_tsv_load": (deals.deal_tsv_load, deals.DECODED_DEAL_LINES_SQL),
+    "deal_tsv_rejects": (deals.deal_tsv_rejects, deals.DEAL_LINE_REJECTS_SQL),
+    "deal_upsert": (deals.deal_upsert, deals.MERGED_DEALS_SQL),
+    "purchase_feed_merge": (feed.purchase_feed_merge, feed.MERGED_PURCHASES_SQL),
+    "stream_purchase_feed_ingest": (streaming.stream_purchase_feed_ingest, feed.DECODED_ACCEPTED_FEED_SQL),
+    "stream_purchase_status_upsert": (streaming.stream_purchase_status_upsert, feed.CURRENT_STATUS_FROM_FEED_SQL),
+    "stream_deal_daily_purchases": (streaming.stream_deal_daily_purchases, purchases.DEAL_DAILY_COUNTS_SQL),
 }
 
 
