@@ -105,3 +105,10 @@ def _pagerank_sql(rounds: int, keep_all_nodes: bool) -> str:
 
 PAGERANK_10_ROUNDS_SQL = _pagerank_sql(10, keep_all_nodes=False)
 PAGERANK_ALL_NODES_10_ROUNDS_SQL = _pagerank_sql(10, keep_all_nodes=True)
+
+TOP_20_PAGES_AFTER_10_ROUNDS_SQL = f"""
+SELECT node, rank, position::INTEGER AS position FROM (
+  SELECT node, rank, row_number() OVER (ORDER BY rank DESC, node) AS position
+  FROM ({PAGERANK_10_ROUNDS_SQL}))
+WHERE position <= 20
+"""

@@ -24,6 +24,7 @@ CASES = {
     "link_degrees": (links.link_degrees, links.DEGREES_SQL),
     "edge_file_pagerank": (links.edge_file_pagerank, links.PAGERANK_10_ROUNDS_SQL),
     "pagerank_keep_all_nodes": (links.pagerank_keep_all_nodes, links.PAGERANK_ALL_NODES_10_ROUNDS_SQL),
+    "top_ranked_pages": (links.top_ranked_pages, links.TOP_20_PAGES_AFTER_10_ROUNDS_SQL),
     "purchase_ratings": (purchases.purchase_ratings, purchases.PURCHASE_RATINGS_SQL),
     "deal_purchase_counts": (purchases.deal_purchase_counts, purchases.DEAL_PURCHASE_COUNTS_SQL),
     "buyer_activity": (purchases.buyer_activity, purchases.BUYER_ACTIVITY_SQL),
