@@ -47,15 +47,14 @@ def fit_category(points: DataFrame, seed: int = 42) -> clustering.KMeansModel:
 
 def centres_table_rows(model: clustering.KMeansModel, created_at: dt.datetime, created_by: str) -> DataFrame:
     """The centres as rows of the published table."""
-    return model.centers.select(
+    rows = model.centers.select(
         F.lit(JOB_ID).cast("int").alias("job_id"),
         center_text(F.col("lat"), F.col("lon")).alias("cluster_centers"),
         F.lit(RUNS).cast("int").alias("number_of_runs"),
         F.lit(MAX_ITERATIONS).cast("int").alias("max_iterations"),
         F.lit(CLUSTERS).cast("int").alias("clusters"),
-        F.lit(created_at).cast("timestamp").alias("created_at"),
-        F.lit(created_by).alias("created_by"),
-    ).to(KMEANS_CATEGORY)
+    )
+    return tables.with_audit_columns(rows, created_at, created_by).to(KMEANS_CATEGORY)
 
 
 def geo_cluster_job(

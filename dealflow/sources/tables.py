@@ -38,6 +38,17 @@ def publish(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def with_audit_columns(df: DataFrame, created_at, created_by: str) -> DataFrame:
+    """Add the run's time and author to every row (``created_at``, ``created_by``).
+
+    Both are fixed once per run, so every row of one result carries the same
+    values.
+    """
+    return df.withColumns(
+        {"created_at": F.lit(created_at).cast("timestamp"), "created_by": F.lit(created_by)}
+    )
+
+
 def create_empty(spark: SparkSession, table: str, schema: T.StructType | str) -> None:
     """Create ``table`` with ``schema`` if it does not exist yet."""
     if not spark.catalog.tableExists(table):
