@@ -21,6 +21,7 @@ def rows(spark, dicts):
 
 
 def test_implicit_ratings(spark):
+    # Purchase rows made up for the test.
     df = rows(
         spark,
         [
@@ -43,6 +44,7 @@ def test_ids_outside_32_bits_fail(spark):
 
 
 def test_latest_state_order(spark):
+    # Purchase versions made up for the test.
     df = rows(
         spark,
         [
@@ -64,6 +66,7 @@ def test_latest_state_order(spark):
 
 
 def test_feed_merge(spark):
+    # Current rows and feed rows made up for the test.
     base = rows(
         spark,
         [

@@ -15,6 +15,7 @@ from dealflow.sources import files, tables
 
 
 def test_delimited_rules(spark, tmp_folder):
+    # Member names and values made up for the test, with malformed lines.
     path = os.path.join(tmp_folder, "weight.txt")
     with open(path, "w") as fh:
         fh.write("ann,61.5\nbob,70,extra\nlonely\n\ncid,\n")
@@ -25,6 +26,7 @@ def test_delimited_rules(spark, tmp_folder):
 
 
 def test_file_join_repeats_multiply(spark, tmp_folder):
+    # Member names made up for the test.
     w, a = os.path.join(tmp_folder, "w.txt"), os.path.join(tmp_folder, "a.txt")
     with open(w, "w") as fh:
         fh.write("ann,60\nann,61\nbob,70\n")

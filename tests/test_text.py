@@ -21,6 +21,7 @@ def test_tokens_keep_empty_pieces(spark):
 
 
 def test_word_count_laws(spark):
+    # Copy lines made up for the test, one of them very long.
     values = ["the deal the", "", "  lead", "Café café CAFÉ", "x" * 50000]
     counts = {r["word"]: r["count"] for r in ops.word_count(lines(spark, values)).collect()}
     assert counts["the"] == 2 and counts[""] == 3

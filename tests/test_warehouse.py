@@ -19,6 +19,7 @@ def decode(spark, lines, schema=SMALL, sep="\t"):
 
 
 def test_hive_text_rows(spark):
+    # Export lines made up for the test, including deliberately broken ones.
     got = decode(
         spark,
         [
@@ -39,12 +40,14 @@ def test_hive_text_rows(spark):
 
 
 def test_numbers_parse_whole(spark):
+    # Malformed numbers made up for the test.
     schema = struct_of("a bigint, b double, c int")
     got = decode(spark, ["1.0\tn/a\t99999999999", "-7\t1e3\t-3", " 5\t.5\t12x"], schema)
     assert got == [(None, None, None), (-7, 1000.0, -3), (None, 0.5, None)]
 
 
 def test_deal_rejects_reasons(spark):
+    # Broken export lines made up for the test.
     good = "\t".join(["7"] + ["\\N"] * 29)
     bad_value = "\t".join(["8"] + ["\\N"] * 21 + ["1"] + ["\\N"] * 7)  # boolean written 1
     bad_id = "\t".join(["x8"] + ["\\N"] * 29)
@@ -54,6 +57,7 @@ def test_deal_rejects_reasons(spark):
 
 
 def test_feed_rejects_reasons(spark):
+    # Broken feed lines made up for the test.
     ok = "\x01".join(["10"] + ["\\N"] * 29)
     rows = [("f", ""), ("f", "1\x012"), ("f", "\x01".join(["guest"] + ["\\N"] * 29)), ("f", ok),
             ("f", "\x01".join(["99999999999999999999"] + ["\\N"] * 29))]
