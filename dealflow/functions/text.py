@@ -15,10 +15,12 @@ def tokens(value: Column) -> Column:
     Every single space (U+0020) separates two tokens, so leading, trailing and
     repeated spaces, and blank lines, give empty-string tokens.  A value that
     holds line breaks is one line per piece; a break separates tokens exactly
-    like a space does, so it is turned into one before the split.  Tabs and
-    other whitespace are part of tokens.
+    like a space does, so it is turned into one before the split (only lines
+    that hold a break pay for the regular expression).  Tabs and other
+    whitespace are part of tokens.
     """
-    one_line = F.regexp_replace(value, LINE_BREAK, " ")
+    has_break = value.contains("\n") | value.contains("\r")
+    one_line = F.when(has_break, F.regexp_replace(value, LINE_BREAK, " ")).otherwise(value)
     return F.split(one_line, " ", -1)
 
 
