@@ -40,12 +40,21 @@ def activity(purchases: DataFrame, by: Sequence[str], distinct_of: str, distinct
     """Rows, positive rows and distinct non-null ``distinct_of`` per group.
 
     Every row counts as given (double loads and later versions included); a
-    null key is its own group.
+    null key is its own group.  Rows are first reduced to one per (group,
+    ``distinct_of``) with their counts, then summed per group, where the
+    distinct values are simply the non-null rows: two plain aggregations
+    instead of one that copies every row for the distinct count.  A hot group
+    spreads over its distinct values in the first step and is pre-summed in
+    every task in the second.
     """
-    return purchases.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum(positive_flag(F.col("aasm_state"))).cast("bigint").alias("positive"),
-        F.countDistinct(distinct_of).alias(distinct_name),
+    pairs = purchases.groupBy(*by, distinct_of).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(positive_flag(F.col("aasm_state"))).alias("pos"),
+    )
+    return pairs.groupBy(*by).agg(
+        F.sum("n").cast("bigint").alias("purchases"),
+        F.sum("pos").cast("bigint").alias("positive"),
+        F.count(distinct_of).alias(distinct_name),
     )
 
 
