@@ -58,10 +58,15 @@ def top_words(lines: DataFrame, k: int, value: str = "value") -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame, value: str = "value", source: str = "file_name") -> DataFrame:
-    """Values that occur in at least two rows, with row and distinct-source counts."""
+    """Values that occur in at least two rows, with row and distinct-source counts.
+
+    Rows are first counted per (value, source), then summed per value; a line
+    of boilerplate in a third of all rows is pre-summed in every task.
+    """
+    per_source = lines.groupBy(value, source).agg(F.count(F.lit(1)).alias("n"))
     return (
-        lines.groupBy(value)
-        .agg(F.count(F.lit(1)).alias("count"), F.countDistinct(source).alias("files"))
+        per_source.groupBy(value)
+        .agg(F.sum("n").cast("bigint").alias("count"), F.count(source).alias("files"))
         .filter(F.col("count") >= 2)
     )
 

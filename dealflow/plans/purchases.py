@@ -97,12 +97,15 @@ def top_deals_per_city(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers who bought the same deal, positively, on two or more purchase days:
     (person_id, deal_id, days, first_day, last_day)."""
+    positive = purchases(spark, data_dir).filter(
+        F.col("person_id").isNotNull() & F.col("deal_id").isNotNull() & is_positive(F.col("aasm_state"))
+    )
     return (
-        purchases(spark, data_dir)
-        .filter(F.col("person_id").isNotNull() & F.col("deal_id").isNotNull() & is_positive(F.col("aasm_state")))
+        positive.select("person_id", "deal_id", "purchase_day")
+        .distinct()
         .groupBy("person_id", "deal_id")
         .agg(
-            F.countDistinct("purchase_day").alias("days"),
+            F.count("purchase_day").alias("days"),
             F.min("purchase_day").alias("first_day"),
             F.max("purchase_day").alias("last_day"),
         )
