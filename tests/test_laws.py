@@ -144,3 +144,24 @@ def test_word_count_by_file_sums_to_word_count(spark, medium):
     whole = text_ops.word_count(read_table(spark, medium, "copy_lines"))
     joined = by_file.join(whole, "word", "full_outer")
     assert joined.filter(F.col("c").isNull() | F.col("count").isNull() | (F.col("c") != F.col("count"))).count() == 0
+
+
+def test_grid_metrics_choose_the_first_lowest(spark, small):
+    rows = sorted(recommend.als_grid_metrics(spark, small).collect(), key=lambda r: r["grid_index"])
+    assert [r["grid_index"] for r in rows] == list(range(8))
+    assert [(r["rank"], r["reg_param"], r["max_iter"]) for r in rows] == [
+        (8, 0.1, 10), (8, 0.1, 20), (8, 1.0, 10), (8, 1.0, 20),
+        (12, 0.1, 10), (12, 0.1, 20), (12, 1.0, 10), (12, 1.0, 20),
+    ]
+    best = min(rows, key=lambda r: (r["validation_mse"], r["grid_index"]))
+    assert [r["chosen"] for r in rows] == [r["grid_index"] == best["grid_index"] for r in rows]
+    assert all(r["validation_rmse"] == pytest.approx(math.sqrt(r["validation_mse"])) for r in rows)
+
+
+def test_deal_limit_rows(spark, small):
+    total = deals.deals(spark, small).count()
+    for n in (5, total + 10):
+        got = deals.deal_limit_rows(spark, small, n=n)
+        assert got.count() == min(n, total) == got.select("id").distinct().count()
+    first = [r["id"] for r in deals.deal_limit_rows(spark, small, n=3, ordered=True).collect()]
+    assert first == sorted(r["id"] for r in deals.deals(spark, small).orderBy("id").limit(3).collect())
