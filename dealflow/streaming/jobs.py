@@ -1,9 +1,12 @@
 """Streaming jobs over tables that arrive as streams.
 
-Each job reads its input table as a file stream, keeps its state in a
+Each job reads its input table as a file stream, records its progress in a
 checkpoint folder and writes an exactly-once sink, then returns the result
 table as a batch DataFrame once everything available has been processed.  Run
-again with the same ``state_folder`` it picks up only new input.
+again with the same ``state_folder`` it picks up only new input.  The running
+counts and the status upsert aggregate each micro-batch on its own and combine
+the logged batches when read, so they need no state store however many words,
+deals or purchases they track.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dealflow.operators import purchases as purchase_ops
 from dealflow.operators.text import explode_tokens
 from dealflow.schemas import PURCHASES, struct_of
 from dealflow.session import run_dir, table_path
-from dealflow.streaming.sinks import current_rows, run_file_sink, run_update_log, stream_table
+from dealflow.streaming.sinks import combine_log, empty_like, run_batch_log, run_file_sink, stream_table
 
 COPY_SCHEMA = struct_of("file_name string, line_no int, value string")
 FEED_SCHEMA = struct_of("file_name string, value string")
@@ -28,9 +31,18 @@ def word_counts_stream(
 ) -> DataFrame:
     """Running token counts of copy lines arriving under ``source``."""
     lines = stream_table(spark, source, COPY_SCHEMA, max_files_per_trigger)
-    counts = explode_tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_update_log(counts, f"{state_folder}/counts", f"{state_folder}/checkpoint")
-    return current_rows(spark, f"{state_folder}/counts", ["word"], ["count"])
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        return explode_tokens(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+    run_batch_log(lines, per_batch, f"{state_folder}/counts", f"{state_folder}/checkpoint")
+    return combine_log(
+        spark,
+        f"{state_folder}/counts",
+        ["word"],
+        [F.sum("count").cast("bigint").alias("count")],
+        per_batch(empty_like(spark, COPY_SCHEMA)),
+    )
 
 
 def deal_daily_stream(
@@ -42,13 +54,20 @@ def deal_daily_stream(
     day's group, and nothing is dropped as late.
     """
     rows = stream_table(spark, source, PURCHASES, max_files_per_trigger)
-    counts = rows.groupBy("deal_id", "purchase_day").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum(positive_flag(F.col("aasm_state"))).cast("bigint").alias("positive"),
-    )
-    run_update_log(counts, f"{state_folder}/counts", f"{state_folder}/checkpoint")
-    return current_rows(
-        spark, f"{state_folder}/counts", ["deal_id", "purchase_day"], ["purchases", "positive"]
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("deal_id", "purchase_day").agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum(positive_flag(F.col("aasm_state"))).cast("bigint").alias("positive"),
+        )
+
+    run_batch_log(rows, per_batch, f"{state_folder}/counts", f"{state_folder}/checkpoint")
+    return combine_log(
+        spark,
+        f"{state_folder}/counts",
+        ["deal_id", "purchase_day"],
+        [F.sum("purchases").cast("bigint").alias("purchases"), F.sum("positive").cast("bigint").alias("positive")],
+        per_batch(empty_like(spark, PURCHASES)),
     )
 
 
@@ -83,12 +102,19 @@ def status_upsert_stream(
     not depend on arrival order.
     """
     lines = stream_table(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    rows = purchase_ops.accepted_feed(lines, keep=["file_name"])
-    latest = rows.groupBy("purchase_id").agg(
-        F.max(F.struct("charged_at", "aasm_state", "file_name")).alias("s")
+
+    def per_batch(batch: DataFrame) -> DataFrame:
+        rows = purchase_ops.accepted_feed(batch, keep=["file_name"])
+        return rows.groupBy("purchase_id").agg(F.max(F.struct("charged_at", "aasm_state", "file_name")).alias("s"))
+
+    run_batch_log(lines, per_batch, f"{state_folder}/status", f"{state_folder}/checkpoint")
+    status = combine_log(
+        spark,
+        f"{state_folder}/status",
+        ["purchase_id"],
+        [F.max("s").alias("s")],
+        per_batch(empty_like(spark, FEED_SCHEMA)),
     )
-    run_update_log(latest, f"{state_folder}/status", f"{state_folder}/checkpoint")
-    status = current_rows(spark, f"{state_folder}/status", ["purchase_id"], ["s"])
     return status.select(
         "purchase_id",
         F.col("s.aasm_state").alias("aasm_state"),

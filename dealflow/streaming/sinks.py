@@ -3,11 +3,13 @@
 * :func:`run_file_sink` appends rows with Spark's file sink, which commits each
   micro-batch in its metadata log; readers of the folder see only committed
   batches, and a restarted query resumes after the last committed batch.
-* :func:`run_update_log` keeps a running aggregation.  Each micro-batch emits
-  the groups it changed (update mode); they are written to the partition
+* :func:`run_batch_log` keeps a running aggregation without a state store.
+  Each micro-batch is aggregated on its own and written to the partition
   ``batch_id=<n>`` of a Parquet folder, replacing that partition if the batch
-  is replayed after a failure, so a replay never counts twice.
-  :func:`current_rows` reads the newest row of every group.
+  is replayed after a failure, so a replay never counts twice.  Because the
+  aggregates are associative (sums, maxima), the current result is the same
+  aggregate over the log, read with :func:`combine_log`; no group is ever held
+  in executor memory between batches.
 """
 
 from __future__ import annotations
@@ -55,12 +57,14 @@ def run_file_sink(rows: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_update_log(aggregated: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a streaming aggregation, logging the changed groups of every batch."""
+def run_batch_log(stream: DataFrame, per_batch, path: str, checkpoint: str) -> None:
+    """Aggregate every micro-batch of ``stream`` with ``per_batch`` (a function of
+    a batch DataFrame) and write the result to ``path/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            per_batch(batch)
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -68,8 +72,7 @@ def run_update_log(aggregated: DataFrame, path: str, checkpoint: str) -> None:
         )
 
     query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -77,11 +80,24 @@ def run_update_log(aggregated: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def current_rows(spark: SparkSession, path: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest logged row of every group of an update log."""
-    log = spark.read.parquet(path)
-    return (
-        log.groupBy(*key)
-        .agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-        .select(*key, *[F.col("v")[c].alias(c) for c in values])
-    )
+def combine_log(
+    spark: SparkSession, path: str, key: Sequence[str], aggregates, empty: DataFrame
+) -> DataFrame:
+    """The log's per-batch partial results combined per ``key``.
+
+    ``empty`` is the per-batch result of an empty input; it stands in for the
+    log when no batch has been written yet (an empty source).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return empty.groupBy(*key).agg(*aggregates)
+    schema = T.StructType(empty.schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+    log = spark.read.schema(schema).parquet(path).drop("batch_id")
+    return log.groupBy(*key).agg(*aggregates)
+
+
+def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``."""
+    return spark.createDataFrame([], schema)

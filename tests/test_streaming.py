@@ -60,3 +60,10 @@ def test_feed_ingest_and_status(spark, small, tmp_folder):
     want = rows.groupBy("purchase_id").agg(F.max(F.struct("charged_at", "aasm_state", "file_name")).alias("s"))
     want = want.select("purchase_id", "s.aasm_state", "s.charged_at", "s.file_name")
     assert status.exceptAll(want).count() == 0 and want.exceptAll(status).count() == 0
+
+
+def test_empty_source_gives_empty_counts(spark, tmp_folder):
+    source = os.path.join(tmp_folder, "in")
+    spark.createDataFrame([], "file_name string, line_no int, value string").write.parquet(source)
+    got = jobs.word_counts_stream(spark, source, os.path.join(tmp_folder, "state"))
+    assert got.columns == ["word", "count"] and got.count() == 0
