@@ -29,7 +29,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -105,8 +105,8 @@ def _seed(points: DataFrame, features: Sequence[str], runs: int, k: int, seed: i
         chosen = centres.groupBy(GROUP, "run").agg(F.collect_list(F.struct(*features)).alias("cs"))
         pt = _point_cols(features)
         d2 = F.array_min(F.transform("cs", lambda c: _sq_dist(pt, c, features)))
-        u = unit_hash(seed * 7919 + j, F.col("run"), F.col("pid"))
-        u = F.greatest(u, F.lit(1e-300))
+        # A uniform draw per (centre number, run, point), kept away from 0 for the log.
+        u = F.greatest(unit_hash(seed, F.lit(j), F.col("run"), F.col("pid")), F.lit(1e-300))
         draw = (
             per_run.join(chosen, [GROUP, "run"])
             .select(GROUP, "run", *features, d2.alias("d2"), u.alias("u"))
@@ -212,8 +212,6 @@ def kmeans(
 
 
 def _order_within_group(features: Sequence[str]):
-    from pyspark.sql import Window
-
     return Window.partitionBy(GROUP).orderBy(*[F.col(f).asc() for f in features])
 
 
