@@ -5,7 +5,7 @@ A deal keeps its locations in ``lat_long_array``; element 0 is text such as
 
 * the default reads the first ``[lat,lon]`` pair with signs, optional spaces and
   optional fractions, and drops values outside the valid degree ranges;
-* the legacy reading repeats the original job's two separate searches, which
+* the legacy reading makes two separate searches, one per value, which
   miss negative latitudes, whole numbers and longitudes of 100 degrees or more,
   and drop the longitude's sign.  It exists to reproduce earlier published
   centres.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # First "[lat,lon]" pair: optional spaces, optional minus, digits, optional fraction.
 PAIR_PATTERN = r"\[\s*(-?\d+(?:\.\d+)?)\s*,\s*(-?\d+(?:\.\d+)?)\s*\]"
 
-# The original job's patterns: latitude after "[", longitude before "]", each
+# Legacy patterns: latitude after "[", longitude before "]", each
 # one or two digits, a point and a fraction; the longitude's minus is outside
 # the group, so its sign is lost.
 LEGACY_LAT_PATTERN = r"\[(\d{1,2}\.\d+?),"
@@ -46,7 +46,7 @@ def coordinates(lat_long_array: Column) -> tuple[Column, Column]:
 
 
 def legacy_coordinates(lat_long_array: Column) -> tuple[Column, Column]:
-    """(lat, lon) by the original job's rules; each is null on its own miss."""
+    """(lat, lon) by the legacy rules; each is null on its own miss."""
     text = location_text(lat_long_array)
     return (
         _group_as_double(text, LEGACY_LAT_PATTERN, 1),

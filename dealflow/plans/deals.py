@@ -41,7 +41,7 @@ def deal_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deal_coordinates_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per deal: coordinates by the original job's matching rules."""
+    """Per deal: coordinates by the legacy matching rules."""
     return ops.with_coordinates(deals(spark, data_dir), legacy=True).select("id", "lat", "lon")
 
 

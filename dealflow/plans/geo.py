@@ -71,7 +71,7 @@ def geo_cluster_job(
     Points are the deals of the category with a readable first location; the
     centres replace the content of ``table`` (default ``kmeans_category``)
     once they are computed.  Prints the centres and the number of points.
-    ``legacy`` reads coordinates with the original matching rules.
+    ``legacy`` reads coordinates with the legacy matching rules.
     """
     points = category_points(_deals(spark, data_dir, source_table), legacy=legacy)
     model = fit_category(points)
@@ -84,7 +84,7 @@ def geo_cluster_job(
 
 
 def geo_cluster_legacy(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """``geo_cluster_job`` with the original coordinate matching rules."""
+    """``geo_cluster_job`` with the legacy coordinate matching rules."""
     return geo_cluster_job(spark, data_dir, legacy=True, **options)
 
 
