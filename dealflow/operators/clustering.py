@@ -105,8 +105,10 @@ def _seed(points: DataFrame, features: Sequence[str], runs: int, k: int, seed: i
         chosen = centres.groupBy(GROUP, "run").agg(F.collect_list(F.struct(*features)).alias("cs"))
         pt = _point_cols(features)
         d2 = F.array_min(F.transform("cs", lambda c: _sq_dist(pt, c, features)))
-        # A uniform draw per (centre number, run, point), kept away from 0 for the log.
-        u = F.greatest(unit_hash(seed, F.lit(j), F.col("run"), F.col("pid")), F.lit(1e-300))
+        # A uniform draw per (run, point) with its own hash seed for each centre
+        # number, kept away from 0 for the logarithm.
+        draw_seed = seed * 7919 + j
+        u = F.greatest(unit_hash(draw_seed, F.col("run"), F.col("pid")), F.lit(1e-300))
         draw = (
             per_run.join(chosen, [GROUP, "run"])
             .select(GROUP, "run", *features, d2.alias("d2"), u.alias("u"))
@@ -120,11 +122,16 @@ def _seed(points: DataFrame, features: Sequence[str], runs: int, k: int, seed: i
 
 
 def _iterate(points: DataFrame, centres: DataFrame, features: Sequence[str], runs: int, k: int) -> DataFrame:
-    """One Lloyd step for every (group, run): new centres and how far each moved."""
+    """One Lloyd step for every (group, run): new centres, how far each moved,
+    and ``d2`` = the squared distances of its points to the old centre."""
     stats = (
         _nearest_per_run(points, centres, features, runs, k)
         .groupBy(GROUP, "run", "cluster")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"s_{f}") for f in features])
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("d2").alias("d2"),
+            *[F.sum(f).alias(f"s_{f}") for f in features],
+        )
     )
     old = centres.select(GROUP, "run", "cluster", *[F.col(f).alias(f"o_{f}") for f in features])
     moved = old.join(stats, [GROUP, "run", "cluster"], "left")
@@ -135,7 +142,9 @@ def _iterate(points: DataFrame, centres: DataFrame, features: Sequence[str], run
     for f in features:
         d = (F.coalesce(F.col(f"s_{f}") / F.col("n"), F.col(f"o_{f}")) - F.col(f"o_{f}")) ** 2
         shift = d if shift is None else shift + d
-    return moved.select(GROUP, "run", "cluster", *new_cols, shift.alias("shift"))
+    return moved.select(
+        GROUP, "run", "cluster", *new_cols, shift.alias("shift"), F.coalesce(F.col("d2"), F.lit(0.0)).alias("d2")
+    )
 
 
 def kmeans(
@@ -175,6 +184,7 @@ def kmeans(
         f"{base}/points",
     ).persist(StorageLevel.MEMORY_AND_DISK)
     cached: list[DataFrame] = []
+    converged = False
     try:
         centres = _seed(pts, features, runs, k, seed)
         for step in range(1, max_iter + 1):
@@ -188,14 +198,20 @@ def kmeans(
                 new = new.persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(new)
             biggest = new.agg(F.max("shift")).first()[0] or 0.0
-            centres = new.drop("shift")
-            if biggest <= tol * tol:
+            centres = new.drop("shift", "d2")
+            converged = biggest <= tol * tol
+            if converged:
                 break
-        cost = (
-            _nearest_per_run(pts, centres, features, runs, k)
-            .groupBy(GROUP, "run")
-            .agg(F.sum("d2").alias("cost"))
-        )
+        if converged:
+            # No centre moved, so the last step measured the distances to the
+            # final centres already.
+            cost = new.groupBy(GROUP, "run").agg(F.sum("d2").alias("cost"))
+        else:
+            cost = (
+                _nearest_per_run(pts, centres, features, runs, k)
+                .groupBy(GROUP, "run")
+                .agg(F.sum("d2").alias("cost"))
+            )
         best = cost.groupBy(GROUP).agg(
             F.min_by(F.col("run"), F.struct("cost", "run")).alias("run"), F.min("cost").alias("cost")
         )
