@@ -1,7 +1,10 @@
 """Catalog tables: publish, append, insert by name, load staged text, list.
 
 Tables are data-source (Parquet) tables in the session catalog, so they work
-with or without a Hive metastore.
+with or without a Hive metastore.  Tables this module creates keep their files
+in a new per-run folder under the shared folder (external tables): replacing a
+table swaps only the catalog entry, and a catalog that forgets its tables
+between sessions never collides with files an earlier session left behind.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import types as T
 
 from dealflow.functions.warehouse import decode_line, encode_line
 from dealflow.schemas import struct_of
+from dealflow.session import run_dir
 from dealflow.sources.files import read_lines, write_lines
 
 
@@ -21,18 +25,23 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def new_location(spark: SparkSession, table: str) -> str:
+    """A new folder under the shared folder for the files of ``table``."""
+    return run_dir(spark, "tables/" + table.replace(".", "/"))
+
+
 def publish(df: DataFrame, table: str) -> DataFrame:
     """Create or replace ``table`` with ``df``; the old content stays until the
     new result is fully written.
 
-    The result is first written as a new table; only then is the old table
-    dropped and the new one renamed into its place.  A failure while computing
-    the result leaves the old table untouched.
+    The result is first written as a new table in a new folder; only then is
+    the old table dropped and the new one renamed into its place.  A failure
+    while computing the result leaves the old table untouched.
     """
     spark = df.sparkSession
     db, _, name = table.rpartition(".")
     staging = f"{db + '.' if db else ''}{name}_new_{uuid.uuid4().hex[:8]}"
-    df.write.format("parquet").saveAsTable(staging)
+    df.write.format("parquet").option("path", new_location(spark, table)).saveAsTable(staging)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(table)}")
     return spark.table(table)
@@ -52,7 +61,9 @@ def with_audit_columns(df: DataFrame, created_at, created_by: str) -> DataFrame:
 def create_empty(spark: SparkSession, table: str, schema: T.StructType | str) -> None:
     """Create ``table`` with ``schema`` if it does not exist yet."""
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, schema=_as_struct(spark, schema), source="parquet")
+        spark.catalog.createTable(
+            table, path=new_location(spark, table), schema=_as_struct(spark, schema), source="parquet"
+        )
 
 
 def _as_struct(spark: SparkSession, schema: T.StructType | str) -> T.StructType:
@@ -63,7 +74,10 @@ def _as_struct(spark: SparkSession, schema: T.StructType | str) -> T.StructType:
 
 def append(df: DataFrame, table: str) -> None:
     """Append rows to ``table``, creating it from ``df``'s schema if missing."""
-    df.write.format("parquet").mode("append").saveAsTable(table)
+    if df.sparkSession.catalog.tableExists(table):
+        df.write.format("parquet").mode("append").saveAsTable(table)
+    else:
+        df.write.format("parquet").option("path", new_location(df.sparkSession, table)).saveAsTable(table)
 
 
 def insert_by_name(df: DataFrame, table: str) -> None:

@@ -83,3 +83,20 @@ def test_insert_by_name_and_staged_load(spark, tmp_folder):
     assert spark.table(table).count() == 4
     listed = [(r["namespace"], r["tableName"], r["isTemporary"]) for r in tables.list_tables(spark, db).collect()]
     assert listed == [(db, "pairs", False)]
+
+
+def test_tables_ignore_files_left_by_another_session(spark):
+    """A catalog without a metastore forgets its tables when the session ends,
+    while their files stay in the warehouse; publishing and appending must not
+    collide with them."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    name = f"left_{uuid.uuid4().hex[:8]}"
+    for table in (name, name + "_log"):
+        os.makedirs(os.path.join(warehouse, table), exist_ok=True)
+        with open(os.path.join(warehouse, table, "part-00000.txt"), "w") as fh:
+            fh.write("made up for the test\n")
+    out = tables.publish(spark.createDataFrame([(1,), (2,)], "x int"), name)
+    assert sorted(r["x"] for r in out.collect()) == [1, 2]
+    tables.append(spark.createDataFrame([(1,)], "x int"), name + "_log")
+    tables.append(spark.createDataFrame([(2,)], "x int"), name + "_log")
+    assert spark.table(name + "_log").count() == 2
