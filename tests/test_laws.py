@@ -165,3 +165,14 @@ def test_deal_limit_rows(spark, small):
         assert got.count() == min(n, total) == got.select("id").distinct().count()
     first = [r["id"] for r in deals.deal_limit_rows(spark, small, n=3, ordered=True).collect()]
     assert first == sorted(r["id"] for r in deals.deals(spark, small).orderBy("id").limit(3).collect())
+
+
+def test_deal_cluster_assignment_is_nearest(spark, small):
+    rows = geo.deal_cluster_assignment(spark, small).collect()
+    points = geo.category_points(read_table(spark, small, "deals"))
+    centres = {r["cluster"]: (r["lat"], r["lon"]) for r in geo.fit_category(points).centers.collect()}
+    assert rows and len(rows) == points.count()
+    for r in rows:
+        d = {c: math.hypot(r["lat"] - lat, r["lon"] - lon) for c, (lat, lon) in centres.items()}
+        assert r["distance"] == pytest.approx(d[r["cluster"]], abs=1e-9)
+        assert all(r["distance"] <= other + 1e-12 for other in d.values())
