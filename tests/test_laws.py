@@ -176,3 +176,19 @@ def test_deal_cluster_assignment_is_nearest(spark, small):
         d = {c: math.hypot(r["lat"] - lat, r["lon"] - lon) for c, (lat, lon) in centres.items()}
         assert r["distance"] == pytest.approx(d[r["cluster"]], abs=1e-9)
         assert all(r["distance"] <= other + 1e-12 for other in d.values())
+
+
+def test_pagerank_until_stable_law(spark, small):
+    from dealflow.operators import graph
+    from dealflow.plans import links
+
+    got = links.pagerank_until_stable(spark, small).collect()
+    rounds = {r["rounds"] for r in got}
+    assert len(rounds) == 1 and 0 < next(iter(rounds)) <= 100
+    final = {r["node"]: r["rank"] for r in got}
+    one_more = {
+        r["node"]: r["rank"]
+        for r in graph.pagerank(links.links(spark, small), next(iter(rounds)) + 1).collect()
+    }
+    assert one_more.keys() == final.keys()
+    assert max(abs(one_more[n] - final[n]) for n in final) <= 1e-5
