@@ -27,6 +27,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m dealflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function under dealflow, e.g. plans.text.word_count")
     parser.add_argument("data_dir", help="folder holding the input tables as <table>.parquet")

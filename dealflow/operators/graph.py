@@ -74,6 +74,8 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 @dataclass
 class PageRankResult:
+    """Final ranks and the number of rounds performed."""
+
     ranks: DataFrame
     rounds: int
 
@@ -122,9 +124,11 @@ class _Graph:
         self.partitions = n
 
     def sources(self) -> DataFrame:
+        """Pages with at least one out-link."""
         return self.edges.select(F.col("src").alias("node")).distinct()
 
     def nodes(self) -> DataFrame:
+        """Every page that is the source or destination of an edge."""
         return (
             self.edges.select(F.col("src").alias("node"))
             .union(self.edges.select(F.col("dst").alias("node")))
@@ -143,6 +147,7 @@ class _Graph:
         )
 
     def step(self, ranks: DataFrame, damping: float, all_nodes: DataFrame | None) -> DataFrame:
+        """One round: each ranked page sends rank / out-degree along its links."""
         received = (
             self._joined(ranks)
             .select("dst", (F.col("rank") / F.col("out_degree")).alias("share"))
@@ -159,6 +164,7 @@ class _Graph:
         )
 
     def release(self) -> None:
+        """Drop the cached edges."""
         self.edges.unpersist()
         self.hot.unpersist()
 

@@ -17,6 +17,7 @@ DEAL_TSV = "deal_tsv"
 
 
 def deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals table of ``data_dir``."""
     return read_table(spark, data_dir, DEALS)
 
 

@@ -18,6 +18,7 @@ SPLIT_WEIGHTS = (("train", 0.6), ("validation", 0.2), ("test", 0.2))
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases table of ``data_dir``."""
     return read_table(spark, data_dir, PURCHASES)
 
 

@@ -38,6 +38,7 @@ def decoded(i: int, field: T.StructField) -> str:
 
 
 def decoded_columns(schema: T.StructType) -> str:
+    """Every column of ``schema`` decoded from ``f``, as a select list."""
     return ",\n  ".join(decoded(i + 1, f) for i, f in enumerate(schema.fields))
 
 
