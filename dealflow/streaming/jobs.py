@@ -13,13 +13,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from dealflow.functions.ratings import positive_flag
 from dealflow.operators import purchases as purchase_ops
 from dealflow.operators.text import explode_tokens
 from dealflow.schemas import PURCHASES, struct_of
 from dealflow.session import run_dir, table_path
-from dealflow.streaming.sinks import combine_log, empty_like, run_batch_log, run_file_sink, stream_table
+from dealflow.streaming.sinks import (
+    combine_log,
+    empty_like,
+    read_batches,
+    run_batch_log,
+    stream_table,
+    write_batch_partition,
+)
 
 COPY_SCHEMA = struct_of("file_name string, line_no int, value string")
 FEED_SCHEMA = struct_of("file_name string, value string")
@@ -76,20 +84,32 @@ def feed_ingest_stream(
 ) -> tuple[DataFrame, DataFrame]:
     """Append loadable feed lines as purchases rows and quarantine the others.
 
+    One streaming query reads the feed once: each micro-batch is classified
+    once and both outputs are written to the partition of that batch, which a
+    replay replaces, so every line lands exactly once in one of the two.
     Returns (loaded rows, quarantined lines) as batch DataFrames.
     """
     lines = stream_table(spark, source, FEED_SCHEMA, max_files_per_trigger)
-    classified = purchase_ops.classify_feed(lines)
-    accepted = purchase_ops.parse_feed(classified.filter(F.col("reason").isNull()))
-    rejected = classified.filter(F.col("reason").isNotNull()).select("file_name", "value", "reason")
-    run_file_sink(accepted, f"{state_folder}/purchases", f"{state_folder}/checkpoint/purchases")
-    run_file_sink(rejected, f"{state_folder}/quarantine", f"{state_folder}/checkpoint/quarantine")
-    return (
-        spark.read.schema(PURCHASES).parquet(f"{state_folder}/purchases"),
-        spark.read.schema(QUARANTINE_SCHEMA).parquet(
-            f"{state_folder}/quarantine"
-        ),
+    loaded_path, quarantine_path = f"{state_folder}/purchases", f"{state_folder}/quarantine"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        classified = purchase_ops.classify_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            accepted = purchase_ops.parse_feed(classified.filter(F.col("reason").isNull()))
+            rejected = classified.filter(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+            write_batch_partition(accepted, loaded_path, batch_id)
+            write_batch_partition(rejected, quarantine_path, batch_id)
+        finally:
+            classified.unpersist()
+
+    query = (
+        lines.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{state_folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    return read_batches(spark, loaded_path, PURCHASES), read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
 def status_upsert_stream(

@@ -62,14 +62,7 @@ def run_batch_log(stream: DataFrame, per_batch, path: str, checkpoint: str) -> N
     a batch DataFrame) and write the result to ``path/batch_id=<n>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            per_batch(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        write_batch_partition(per_batch(batch), path, batch_id)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -101,3 +94,26 @@ def combine_log(
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)
+
+
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the partition ``batch_id=<n>`` of ``path``, replacing it
+    if the micro-batch is replayed."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written by :func:`write_batch_partition` (none if nothing was)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return empty_like(spark, schema)
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+    return spark.read.schema(with_batch).parquet(path).drop("batch_id")
