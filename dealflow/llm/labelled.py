@@ -23,22 +23,24 @@ def labelled_sample(
     texts: int = SAMPLE_TEXTS,
     text_chars: int = SAMPLE_TEXT_CHARS,
 ) -> tuple[pa.Array, np.ndarray]:
-    """Up to ``texts`` labelled texts of at most ``text_chars`` characters each.
+    """Texts of up to ``texts`` labelled documents, leaving out those of over ``text_chars`` characters.
 
-    The texts are those with the smallest hashes of their ids, so reruns agree.
-    Rows with a null label take no part.
+    The documents are those with the smallest hashes of their ids, so reruns
+    agree.  Rows with a null label take no part.
     """
-    known = labels.where(F.col(label).isNotNull()).select(
-        F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label")
+    place = F.xxhash64(F.lit(label), "doc_id")
+    chosen = (
+        labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label"), place.alias("place"))
+        .orderBy("place", "labelled_id", "label")
+        .limit(texts)
     )
     rows = (
-        documents.select(F.col("doc_id"), F.col("text"))
+        documents.select("doc_id", "text")
         .where(F.length("text") <= text_chars)
-        .join(known, F.col("doc_id") == F.col("labelled_id"))
-        .select(F.xxhash64(F.lit(label), "doc_id").alias("place"), "doc_id", "label", "text")
-        .orderBy("place", "doc_id", "label", "text")
-        .limit(texts)
-        .select("text", "label")
+        .join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+        .select("place", "label", "text")
         .toArrow()
+        .sort_by([("place", "ascending"), ("label", "ascending"), ("text", "ascending")])
     )
     return rows["text"].combine_chunks(), rows["label"].to_numpy()

@@ -37,7 +37,7 @@ def _scored(documents: DataFrame, model: TextModel, held_out: Column) -> DataFra
 
 def toxicity_model(documents: DataFrame, labels: DataFrame):
     """Fit the toxicity models on a bounded sample of labelled documents, leaving out fold 0 of 5."""
-    texts, toxic = labelled_sample(documents.where(fold_of("doc_id", 5) != 0), labels, "toxic")
+    texts, toxic = labelled_sample(documents, labels.where(fold_of("doc_id", 5) != 0), "toxic")
     return fit_toxicity(texts, toxic == 1)
 
 
@@ -48,7 +48,7 @@ def quality_scores(spark, data_dir: str) -> DataFrame:
     """
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = fold_of("doc_id", 3) == 1
-    texts, quality = labelled_sample(documents.where(~held_out), labels, "quality")
+    texts, quality = labelled_sample(documents, labels.where(~held_out), "quality")
     return _scored(documents, fit_quality(texts, quality == 1), held_out)
 
 
