@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.llm.bilinear import text_log_probabilities
 from dealflow.llm.mixing import mix_sources, repeating_weights
 from dealflow.llm.near_copies import near_copies
 from dealflow.llm.site_lines import drop_site_boilerplate
@@ -39,3 +40,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mixture of 150% of the corpus takes of every document, sources weighing 3, 1, 2, repeating."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"), repeating_weights)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents by a neural model and by token counts, trained outside fold 2 of 7."""
+    return text_log_probabilities(read_table(spark, data_dir, "documents"))
