@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.bilinear import text_log_probabilities
+from dealflow.llm.bit_slices import quantised, top_inner_products
+from dealflow.llm.licenses import find_licenses
 from dealflow.llm.mixing import mix_sources, repeating_weights
 from dealflow.llm.near_copies import near_copies
 from dealflow.llm.site_lines import drop_site_boilerplate
@@ -45,3 +47,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of all documents by a neural model and by token counts, trained outside fold 2 of 7."""
     return text_log_probabilities(read_table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), quantised("embedding").alias("values"))
+    return top_inner_products(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document states."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
