@@ -28,8 +28,8 @@ DEAL_FIELD_SEPARATOR = "\t"
 PURCHASE_FIELD_SEPARATOR = "\x01"
 
 # Whole-field forms accepted for each type.
-INTEGER_FORM = r"^-?[0-9]+$"
-DOUBLE_FORM = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+INTEGER_FORM = r"^-?[0-9]+\z"
+DOUBLE_FORM = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)

@@ -222,6 +222,8 @@ def pagerank_run(
         all_nodes = graph.nodes() if keep_all_nodes else None
         start = all_nodes if keep_all_nodes else graph.sources()
         ranks = _save_round(start.withColumn("rank", F.lit(1.0)), base, 0)
+        if keep_all_nodes:
+            all_nodes = ranks.drop("rank")
         done = 0
         saved = True
         while done < rounds:
@@ -230,13 +232,14 @@ def pagerank_run(
             saved = done % save_every == 0
             if saved:
                 new = _save_round(new, base, done)
-                for df in cached:
-                    df.unpersist()
-                cached.clear()
             elif tolerance is not None:
                 new = new.persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(new)
             stable = tolerance is not None and _is_stable(ranks, new, tolerance)
+            if saved:
+                for df in cached:
+                    df.unpersist()
+                cached.clear()
             ranks = new
             if stable:
                 break

@@ -13,10 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.functions.text import tokens
-
-# Smallest support that Spark's frequent-items summary accepts.
-MIN_FREQ_ITEMS_SUPPORT = 1e-4
+from dealflow.functions.text import token_count, tokens
 
 
 def explode_tokens(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
@@ -96,21 +93,10 @@ def approx_distinct_words(lines: DataFrame, value: str = "value", rsd: float = 0
 
 
 def frequent_words(lines: DataFrame, support: float, value: str = "value") -> DataFrame:
-    """Tokens whose share of all tokens is at least ``support``, with counts.
-
-    Candidates come from Spark's frequent-items summary (the Karp, Schenker and
-    Papadimitriou counter algorithm) run at half the support: each task keeps
-    at most ``2 / support`` counters and the summaries merge in one step, so
-    the vocabulary is never shuffled, and no token at or above the support is
-    missed.  The at most ``2 / support`` candidates are then broadcast and
-    counted exactly, and those below the support are dropped.  Supports too
-    small for the summary fall back to exact counting of every token.
+    """Tokens whose share of all tokens is at least ``support``, with exact counts.
+
+    Every task counts its own tokens first, so frequent ones are shuffled once a task.
     """
-    words = explode_tokens(lines, value)
-    total = words.agg(F.count(F.lit(1))).scalar()
-    half = support / 2
-    if half >= MIN_FREQ_ITEMS_SUPPORT:
-        candidates = words.freqItems(["word"], half).select(F.explode("word_freqItems").alias("word"))
-        words = words.join(F.broadcast(candidates), "word", "left_semi")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+    total = lines.agg(F.coalesce(F.sum(token_count(F.col(value))), F.lit(0))).scalar()
+    counts = word_count(lines, value).select("word", F.col("count").alias("est_count"))
     return counts.filter(F.col("est_count") >= F.lit(support) * total)

@@ -82,21 +82,20 @@ def deal_tsv_load(spark: SparkSession, data_dir: str, table: str = "deals_loaded
     return staged
 
 
-def deal_tsv_rejects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def deal_tsv_rejects(spark: SparkSession, data_dir: str, table: str | None = "deal_tsv_rejects") -> DataFrame:
     """Export lines that do not fit the deals schema, with a reason for each.
 
-    With ``table`` the rejects are also appended to that quarantine table.
+    They are also published to the quarantine table ``table``, unless it is None;
+    a rerun replaces them.
     """
     rejects = ops.deal_rejects(deal_lines(spark, data_dir))
-    if table:
-        tables.append(rejects, table)
-    return rejects
+    return tables.publish(rejects, table) if table else rejects
 
 
-def deal_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def deal_upsert(spark: SparkSession, data_dir: str, table: str | None = "merged_deals") -> DataFrame:
     """Deals with the exported lines merged in by id (new versions replace old).
 
-    With ``table`` the merged deals are published to that table.
+    The merged deals are published to ``table``, unless it is None.
     """
     merged = ops.upsert_deals(deals(spark, data_dir), deal_lines(spark, data_dir))
     if table:

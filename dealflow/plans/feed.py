@@ -27,15 +27,14 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED)
 
 
-def purchase_feed_rejects(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def purchase_feed_rejects(spark: SparkSession, data_dir: str, table: str | None = "purchase_feed_rejects") -> DataFrame:
     """Feed lines that cannot be loaded: (file_name, value, reason).
 
-    With ``table`` they are also appended to that quarantine table.
+    They are also published to the quarantine table ``table``, unless it is None;
+    a rerun replaces them.
     """
     rejects = ops.feed_rejects(feed_lines(spark, data_dir))
-    if table:
-        tables.append(rejects, table)
-    return rejects
+    return tables.publish(rejects, table) if table else rejects
 
 
 def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +72,20 @@ def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_feed_merge(
     spark: SparkSession,
     data_dir: str,
-    table: str | None = None,
-    quarantine: str | None = None,
+    table: str | None = "current_purchases",
+    quarantine: str | None = "current_purchases_rejects",
 ) -> DataFrame:
     """The current purchase table with the daily feed upserted into it.
 
-    New purchases are inserted and status updates applied; rejected lines go to
-    ``quarantine`` when given, and the merged table is published to ``table``
-    when given.  The merge keeps maxima only, so a rerun over the same lines
-    leaves the result unchanged.
+    New purchases are inserted and status updates applied; rejected lines are
+    published to ``quarantine`` and the merged table to ``table``, unless they are
+    None.  The merge keeps maxima only, so a rerun over the same lines leaves both
+    unchanged.
     """
     feed = feed_lines(spark, data_dir)
     merged = ops.merge_feed(read_table(spark, data_dir, PURCHASES), ops.accepted_feed(feed))
     if quarantine:
-        tables.append(ops.feed_rejects(feed), quarantine)
+        tables.publish(ops.feed_rejects(feed), quarantine)
     if table:
         return tables.publish(merged, table)
     return merged
@@ -154,6 +153,9 @@ WHERE value = '' OR len({_FIELDS}) < 30
    OR NOT regexp_full_match({_FIELDS}[1], '-?[0-9]+') OR TRY_CAST({_FIELDS}[1] AS BIGINT) IS NULL
 """
 
+_WHOLE_DOUBLE = DOUBLE_FORM.removeprefix("^").removesuffix(r"\z")
+
+
 def _decoded_is_null_sql(i: int, data_type) -> str:
     """DuckDB condition: field ``i`` (1-based) of ``f`` decodes to null."""
     raw = f"f[{i}]"
@@ -162,7 +164,7 @@ def _decoded_is_null_sql(i: int, data_type) -> str:
     if name in ("bigint", "int"):
         return base + f" OR NOT regexp_full_match({raw}, '-?[0-9]+') OR TRY_CAST({raw} AS {name.upper()}) IS NULL)"
     if name in ("double", "float"):
-        return base + f" OR NOT regexp_full_match({raw}, '{DOUBLE_FORM[1:-1]}'))"
+        return base + f" OR NOT regexp_full_match({raw}, '{_WHOLE_DOUBLE}'))"
     return base + ")"
 
 

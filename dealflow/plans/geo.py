@@ -24,8 +24,8 @@ DEFAULT_AUTHOR = "dealflow"
 RESULT_TABLE = "kmeans_category"
 
 
-def _deals(spark: SparkSession, data_dir: str, source_table: str | None) -> DataFrame:
-    return spark.table(source_table) if source_table else read_table(spark, data_dir, "deals")
+def _deals(spark: SparkSession, data_dir: str | None, source_table: str | None) -> DataFrame:
+    return read_table(spark, data_dir, "deals") if data_dir and not source_table else spark.table(source_table or "deals")
 
 
 def category_points(deals: DataFrame, category: str = CATEGORY, legacy: bool = False) -> DataFrame:
@@ -59,7 +59,7 @@ def centres_table_rows(model: clustering.KMeansModel, created_at: dt.datetime, c
 
 def geo_cluster_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     source_table: str | None = None,
     table: str = RESULT_TABLE,
     created_at: dt.datetime | None = None,
@@ -71,7 +71,8 @@ def geo_cluster_job(
     Points are the deals of the category with a readable first location; the
     centres replace the content of ``table`` (default ``kmeans_category``)
     once they are computed.  Prints the centres and the number of points.
-    ``legacy`` reads coordinates with the legacy matching rules.
+    Deals come from the catalog table ``source_table`` (``deals`` without a
+    ``data_dir``).  ``legacy`` reads coordinates with the legacy matching rules.
     """
     points = category_points(_deals(spark, data_dir, source_table), legacy=legacy)
     model = fit_category(points)

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from dealflow.functions.warehouse import DOUBLE_FORM, INTEGER_FORM
 
-_INT = INTEGER_FORM[1:-1]
-_DOUBLE = DOUBLE_FORM[1:-1]
+_INT = INTEGER_FORM.removeprefix("^").removesuffix(r"\z")
+_DOUBLE = DOUBLE_FORM.removeprefix("^").removesuffix(r"\z")
 
 
 def decoded(i: int, field: T.StructField) -> str:

@@ -9,6 +9,7 @@ between sessions never collides with files an earlier session left behind.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +52,10 @@ def with_audit_columns(df: DataFrame, created_at, created_by: str) -> DataFrame:
     """Add the run's time and author to every row (``created_at``, ``created_by``).
 
     Both are fixed once per run, so every row of one result carries the same
-    values.
+    values.  A time without a zone is UTC.
     """
+    if created_at.tzinfo is None:
+        created_at = created_at.replace(tzinfo=dt.timezone.utc)
     return df.withColumns(
         {"created_at": F.lit(created_at).cast("timestamp"), "created_by": F.lit(created_by)}
     )
@@ -116,4 +119,4 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     no database; they are left out.
     """
     listed = spark.sql(f"SHOW TABLES IN {_quote(database)}")
-    return listed.filter(F.col("namespace") == database)
+    return listed.filter(F.lower("namespace") == database.lower())
