@@ -163,7 +163,7 @@ def _contexts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 def _row_sums(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Sum of the rows that go to each place."""
     flat = (index[:, None] * DIMENSIONS + np.arange(DIMENSIONS)).ravel()
-    return np.bincount(flat, rows.ravel(), size * DIMENSIONS).reshape(size, DIMENSIONS)
+    return np.bincount(flat, rows.ravel(), size * DIMENSIONS).reshape(size, DIMENSIONS).astype(np.float32)
 
 
 @dataclass
@@ -189,6 +189,7 @@ class BilinearModel:
         ``moved`` keeps the squared steps of each row so far; rows that moved much take smaller steps.
         """
         weights = np.exp(noise)
+        noise = (noise + np.log(NOISE)).astype(np.float32)
         order = random.permutation(len(units))
         drawn = random.choice(UNITS, (-(-len(order) // BATCH), NOISE), p=weights)
         for first in range(0, len(order), BATCH):
@@ -198,11 +199,13 @@ class BilinearModel:
             context = self.near[a] + self.far[b]
             vectors, others = self.next[right], self.next[wrong]
             # Odds of a unit to be the text's and not one of NOISE drawn ones.
-            hit = np.einsum("ij,ij->i", context, vectors) + self.bias[right] - noise[right] - np.log(NOISE)
-            offset = self.bias[wrong] - noise[wrong] - np.log(NOISE)
-            miss = (context @ others.T + offset).astype(np.float32)
+            hit = np.einsum("ij,ij->i", context, vectors) + self.bias[right] - noise[right]
+            miss = context @ others.T
+            miss += self.bias[wrong] - noise[wrong]
             up = 1 / (1 + np.exp(np.clip(hit, -30, 30)))
-            down = -1 / (1 + np.exp(-np.clip(miss, -30, 30)))
+            np.exp(-np.clip(miss, -30, 30, out=miss), out=miss)
+            miss += 1
+            down = np.divide(-1, miss, out=miss)
             back = up[:, None] * vectors + down @ others
             pulls = (
                 _row_sums(a, back, len(self.near)),
@@ -211,7 +214,7 @@ class BilinearModel:
                 np.bincount(right, up, UNITS) + np.bincount(wrong, down.sum(axis=0), UNITS),
             )
             for table, pull, past in zip((self.near, self.far, self.next, self.bias), pulls, moved):
-                past += pull**2 if pull.ndim == 1 else (pull**2).mean(axis=1, keepdims=True)
+                past += pull**2 if pull.ndim == 1 else np.einsum("ij,ij->i", pull, pull)[:, None] / DIMENSIONS
                 table += RATE * pull / np.sqrt(past)
 
     def log_probabilities(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -237,8 +240,8 @@ class BilinearModel:
 
 def _trained(batches: Iterator[pa.RecordBatch], start: np.ndarray, noise: np.ndarray, seed: int) -> Iterator[pa.RecordBatch]:
     """One task's model after a pass over its texts: place of each row, tokens seen, and values."""
-    model, random, seen = BilinearModel.of_rows(start), np.random.default_rng(seed), 0
-    moved = [np.ones((UNITS + 1, 1)), np.ones((UNITS + 1, 1)), np.ones((UNITS, 1)), np.full(UNITS, 100.0)]
+    model, random, seen = BilinearModel.of_rows(start.astype(np.float32)), np.random.default_rng(seed), 0
+    moved = [np.ones((size, 1), np.float32) for size in (UNITS + 1, UNITS + 1, UNITS)] + [np.full(UNITS, 100.0)]
     for batch in batches:
         if len(batch):
             units, near, far, _ = _contexts(batch.column("units"))
