@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from dealflow.operators.relational import unit_hash
@@ -71,8 +72,13 @@ def _centres_by_group(centres: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _nearest_per_run(points: DataFrame, centres: DataFrame, features: Sequence[str], runs: int, k: int) -> DataFrame:
     """For every point and run: the nearest centre (ties to the lower cluster)
-    and the squared distance to it.  Rows: (group, run, cluster, d2, *features)."""
-    joined = points.join(_centres_by_group(centres, features), GROUP)
+    and the squared distance to it.  Rows: (group, pid, run, cluster, d2, *features)."""
+    gathered = _centres_by_group(centres, features)
+    if isinstance(points.schema[GROUP].dataType, T.StructType):
+        joined = points.join(gathered, GROUP)
+    else:
+        # Without groups the centres are one array: a scalar subquery, no join.
+        joined = points.withColumn("cs", gathered.select("cs").scalar())
     pt = _point_cols(features)
     dists = F.transform(
         "cs", lambda c: F.struct(_sq_dist(pt, c, features).alias("d2"), c["cluster"].alias("cluster"))
@@ -81,8 +87,9 @@ def _nearest_per_run(points: DataFrame, centres: DataFrame, features: Sequence[s
         F.sequence(F.lit(0), F.lit(runs - 1)),
         lambda r: F.struct(r.alias("run"), F.array_min(F.slice(dists, r * k + 1, F.lit(k))).alias("b")),
     )
-    return joined.select(GROUP, *features, F.explode(best).alias("x")).select(
+    return joined.select(GROUP, "pid", *features, F.explode(best).alias("x")).select(
         GROUP,
+        "pid",
         F.col("x.run").alias("run"),
         F.col("x.b.cluster").alias("cluster"),
         F.col("x.b.d2").alias("d2"),
@@ -91,33 +98,33 @@ def _nearest_per_run(points: DataFrame, centres: DataFrame, features: Sequence[s
 
 
 def _seed(points: DataFrame, features: Sequence[str], runs: int, k: int, seed: int) -> DataFrame:
-    """k-means++ starting centres for every (group, run)."""
+    """k-means++ starting centres for every (group, run); groups with fewer than
+    ``k`` distinct points get none."""
     per_run = points.select(
         GROUP, "pid", *features, F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
     )
     first = (
         per_run.groupBy(GROUP, "run")
-        .agg(F.min_by(F.struct(*features), unit_hash(seed, F.col("run"), F.col("pid"))).alias("c"))
-        .select(GROUP, "run", F.lit(0).alias("cluster"), *[F.col("c")[f].alias(f) for f in features])
+        .agg(*[F.min_by(f, unit_hash(seed, F.col("run"), F.col("pid"))).alias(f) for f in features])
+        .select(GROUP, "run", F.lit(0).alias("cluster"), *features)
     )
-    centres = first
+    centres = materialize(first, run_dir(points.sparkSession, "kmeans_seed"))
     for j in range(1, k):
-        chosen = centres.groupBy(GROUP, "run").agg(F.collect_list(F.struct(*features)).alias("cs"))
-        pt = _point_cols(features)
-        d2 = F.array_min(F.transform("cs", lambda c: _sq_dist(pt, c, features)))
         # A uniform draw per (run, point) with its own hash seed for each centre
         # number, kept away from 0 for the logarithm.
         draw_seed = seed * 7919 + j
         u = F.greatest(unit_hash(draw_seed, F.col("run"), F.col("pid")), F.lit(1e-300))
         draw = (
-            per_run.join(chosen, [GROUP, "run"])
-            .select(GROUP, "run", *features, d2.alias("d2"), u.alias("u"))
+            _nearest_per_run(points, centres, features, runs, j)
             .filter(F.col("d2") > 0)
             .groupBy(GROUP, "run")
-            .agg(F.max_by(F.struct(*features), F.log(F.col("u")) / F.col("d2")).alias("c"))
-            .select(GROUP, "run", F.lit(j).alias("cluster"), *[F.col("c")[f].alias(f) for f in features])
+            .agg(*[F.max_by(f, F.log(u) / F.col("d2")).alias(f) for f in features])
+            .select(GROUP, "run", F.lit(j).alias("cluster"), *features)
         )
-        centres = materialize(centres.unionByName(draw), run_dir(points.sparkSession, "kmeans_seed"))
+        draw = materialize(draw, run_dir(points.sparkSession, "kmeans_seed"))
+        # A group without a further point away from its centres has too few.
+        complete = centres.join(draw.select(GROUP, "run"), [GROUP, "run"], "left_semi")
+        centres = materialize(complete.unionByName(draw), run_dir(points.sparkSession, "kmeans_seed"))
     return centres
 
 
@@ -174,14 +181,8 @@ def kmeans(
     valid = points.select(
         gkey.alias(GROUP), *[F.col(f).cast("double").alias(f) for f in features]
     ).filter(" AND ".join(f"`{f}` IS NOT NULL" for f in features))
-    eligible = (
-        valid.select(GROUP, *features).distinct().groupBy(GROUP).count().filter(F.col("count") >= k)
-    )
     pts = materialize(
-        valid.join(eligible.select(GROUP), GROUP, "left_semi").withColumn(
-            "pid", F.monotonically_increasing_id()
-        ),
-        f"{base}/points",
+        valid.withColumn("pid", F.monotonically_increasing_id()), f"{base}/points"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     cached: list[DataFrame] = []
     converged = False

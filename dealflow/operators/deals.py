@@ -16,6 +16,7 @@ from dealflow.functions.warehouse import (
     value_fits,
 )
 from dealflow.schemas import DEALS
+from dealflow.session import materialize, run_dir
 
 DEAL_COLUMNS = [f.name for f in DEALS.fields]
 
@@ -133,3 +134,36 @@ def approx_price_quartiles(deals: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("q")[2].alias("p75"),
         )
     )
+
+
+def deal_series(deals: DataFrame) -> DataFrame:
+    """Each deal with the lowest id of its series: (id, series_id).
+
+    A series holds all deals connected by cloning, also through a cloned deal that
+    is not in the table.  Every deal points to the one it was cloned from, or to
+    itself.  Each round doubles the steps that a pointer spans and keeps the lowest
+    id on the way, so there are as many rounds as the longest chain has binary
+    digits.  The deals of a series all end at the same deal or circle of deals.
+    """
+    folder = run_dir(deals.sparkSession, "deal_series")
+    pairs = deals.select("id", F.coalesce("cloned_from", "id").alias("to"))
+    absent = pairs.select(F.col("to").alias("id")).distinct().join(deals.select("id"), "id", "left_anti")
+    nodes = pairs.unionByName(absent.withColumn("to", F.col("id")))
+    steps = materialize(nodes.withColumn("lowest", F.least("id", "to")), f"{folder}/0")
+    for doubling in range(1, steps.count().bit_length() + 1):
+        ahead = steps.select(
+            F.col("id").alias("to"), F.col("to").alias("next"), F.col("lowest").alias("next_lowest")
+        )
+        joined = steps.select("id", "to", "lowest").join(ahead, "to").select(
+            "id",
+            F.col("next").alias("to"),
+            F.least("lowest", "next_lowest").alias("lowest"),
+            (F.col("next") != F.col("to")).alias("moved"),
+        )
+        steps = materialize(joined, f"{folder}/{doubling}")
+        if steps.filter("moved").isEmpty():
+            break
+    # The lowest id seen from the end of its pointer names a deal's last deal or circle.
+    ends = steps.select(F.col("id").alias("to"), F.col("lowest").alias("end"))
+    found = steps.select("id", "to").join(ends, "to").join(deals.select("id"), "id", "left_semi").select("id", "end")
+    return found.join(found.groupBy("end").agg(F.min("id").alias("series_id")), "end").select("id", "series_id")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from dealflow.functions.text import split_fields
-from dealflow.session import run_dir
+from dealflow.session import materialize, run_dir
 
 DAMPING = 0.85
 
@@ -72,6 +72,27 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def click_depths(edges: DataFrame, start: str) -> DataFrame:
+    """Fewest links to follow from ``start`` to every page of the graph, null for
+    pages out of reach: (node, depth).
+
+    Each round follows the links of the pages found last and writes the new pages to
+    the shared folder, one partition per depth.
+    """
+    spark = edges.sparkSession
+    folder = run_dir(spark, "click_depths")
+    links = materialize(distinct_edges(edges), f"{folder}/links")
+    nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    found, depth = nodes.filter(F.col("node") == start), 0
+    while True:
+        last = materialize(found, f"{folder}/reached/depth={depth}")
+        reached = spark.read.schema("node string, depth int").parquet(f"{folder}/reached")
+        if last.isEmpty():
+            return nodes.join(reached, "node", "left")
+        ahead = links.join(last, links.src == last.node, "left_semi").select(F.col("dst").alias("node")).distinct()
+        found, depth = ahead.join(reached, "node", "left_anti"), depth + 1
+
+
 @dataclass
 class PageRankResult:
     """Final ranks and the number of rounds performed."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions.ratings import checked_int32, implicit_rating, positive_flag
@@ -138,7 +138,7 @@ def merge_feed(purchases: DataFrame, feed_rows: DataFrame) -> DataFrame:
         F.col("charged_at"),
         F.col("aasm_state"),
         F.col("src"),
-        *[F.col(c).cast("string") for c in PURCHASE_COLUMNS],
+        *text_tiebreak(base.drop("src")),
     ]
     winners = latest_per_key(candidates, "purchase_id", order).drop("src")
 
@@ -161,6 +161,27 @@ def merge_feed(purchases: DataFrame, feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def status_history(events: DataFrame) -> DataFrame:
+    """Distinct (purchase_id, charged_at, aasm_state) events as versions of the status.
+
+    Events are in the order of charged_at, then state, null lowest; a version starts
+    with the first event and wherever the state changes.
+    """
+    by_time = Window.partitionBy("purchase_id").orderBy("charged_at", "aasm_state")
+    changes = events.select(
+        "*", F.row_number().over(by_time).alias("place"), F.lag("aasm_state").over(by_time).alias("before")
+    ).filter((F.col("place") == 1) | ~F.col("aasm_state").eqNullSafe(F.col("before")))
+    versions = Window.partitionBy("purchase_id").orderBy("place")
+    return changes.select(
+        "purchase_id",
+        F.row_number().over(versions).alias("version"),
+        "aasm_state",
+        F.col("charged_at").alias("valid_from"),
+        F.lead("charged_at").over(versions).alias("valid_to"),
+        F.lead("place").over(versions).isNull().alias("is_current"),
+    )
+
+
 def late_days(file_name: F.Column, purchase_time: F.Column) -> F.Column:
     """Whole days between the purchase day and the day of the file that carried
     the line; null when either date is missing or invalid.

@@ -38,6 +38,16 @@ def unit_hash(seed: int, *cols: Column) -> Column:
     return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
 
 
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a table read from files with probability ``fraction``.
+
+    The draw is a hash of the seed, the row's file name and its place in the file,
+    so the sample is the same however the files are split into tasks.
+    """
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return df.filter(unit_hash(seed, *place) < fraction)
+
+
 def hash_split(
     df: DataFrame,
     key: Sequence[str],
@@ -63,19 +73,13 @@ def hash_split(
 def latest_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per non-null ``key``: the row with the greatest ``order`` tuple.
 
-    ``order`` fields compare left to right with null lowest.  The winner is found
-    with one ``max_by`` aggregation (partial per task, then final), so no group
-    is ever gathered into a list.
+    ``order`` fields compare left to right with null lowest.  Every task keeps only
+    its own first row of a key before the shuffle.
     """
-    columns = df.columns
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("w"))
-        .select(*[F.col("w")[c].alias(c) for c in columns])
-    )
+    greatest_first = [c.desc_nulls_last() for c in order]
+    return top_k_per_group(df.filter(F.col(key).isNotNull()), [key], greatest_first, 1, "_place").drop("_place")
 
 
 def text_tiebreak(df: DataFrame) -> list[Column]:
     """Every column as text, in column order, for a final deterministic tie-break."""
-    return [F.col(c).cast("string") for c in df.columns]
+    return [F.col(name) if kind == "string" else F.col(name).cast("string") for name, kind in df.dtypes]

@@ -6,8 +6,9 @@ holds the lines with the name of the file that carried them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from dealflow.functions.warehouse import DOUBLE_FORM
 from dealflow.operators import purchases as ops
@@ -16,7 +17,7 @@ from dealflow.schemas import PURCHASES as PURCHASE_SCHEMA
 from dealflow.sources import tables
 from dealflow.sources.files import read_lzo_lines
 from dealflow.session import read_table
-from dealflow.streaming.sinks import run_file_sink
+from dealflow.streaming.sinks import run_batches
 
 FEED = "purchase_text"
 PURCHASES = "purchases"
@@ -43,6 +44,34 @@ def late_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_lines(rows)
 
 
+def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier one, of the same file or an earlier day's:
+    (file_name, value, repeats, first_file)."""
+    counts = feed_lines(spark, data_dir).groupBy("file_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    original = F.when(F.col("file_name") == F.col("first_file"), 1).otherwise(0)
+    return (
+        counts.withColumn("first_file", F.min("file_name").over(Window.partitionBy("value")))
+        .select("file_name", "value", (F.col("n") - original).alias("repeats"), "first_file")
+        .filter("repeats > 0")
+    )
+
+
+def purchase_status_history(
+    spark: SparkSession, data_dir: str, table: str | None = "purchase_status_history"
+) -> DataFrame:
+    """Every status a purchase has had, with the time it held:
+    (purchase_id, version, aasm_state, valid_from, valid_to, is_current).
+
+    Statuses come from the loaded purchase versions and the loadable feed lines; the
+    history replaces the content of ``table``, unless it is None.
+    """
+    columns = ["purchase_id", "charged_at", "aasm_state"]
+    loaded = read_table(spark, data_dir, PURCHASES).select(*columns)
+    events = loaded.union(ops.accepted_feed(feed_lines(spark, data_dir)).select(*columns)).distinct()
+    history = ops.status_history(events)
+    return tables.publish(history, table) if table else history
+
+
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed quality per daily file: lines, loaded lines, rejects by reason,
     status updates among the loaded lines, and loaded lines that arrived late.
@@ -98,16 +127,17 @@ def load_feed_files(
     quarantine: str | None = None,
     state_folder: str | None = None,
 ) -> DataFrame:
-    """Load every daily LZO file of ``feed_folder`` not loaded before into ``table``.
+    """Append every daily LZO file of ``feed_folder`` not loaded before to ``table``.
 
     ``feed_folder`` holds one sub-folder ``file_name=<daily file>`` per daily
     file.  The files are read as a file stream with the LZO codec declared and
     processed once with an available-now trigger; the stream's checkpoint in
-    ``state_folder`` records which files were loaded, and the file sink commits
-    each batch atomically, so after a stop and a restart each daily file is
-    loaded exactly once.  Every line becomes one purchases row (bad values
-    null); unloadable lines also go to ``quarantine`` with a reason.  Source
-    files are only read.  Returns the rows of ``table``.
+    ``state_folder`` records which files were loaded, and a replayed batch adds
+    no row twice, so after a stop and a restart each daily file is loaded exactly
+    once.  Every line becomes one purchases row (bad values null); unloadable lines
+    also go to ``quarantine`` with a reason.  Both tables are created if missing and
+    otherwise keep the rows they have.  Source files are only read.  Returns the rows
+    of ``table``.
     """
     state = state_folder or f"{feed_folder.rstrip('/')}_load_state"
     schema = "value string, file_name string"
@@ -117,16 +147,24 @@ def load_feed_files(
         .option("basePath", feed_folder)
         .text(feed_folder)
     )
-    rows = ops.parse_feed(stream, keep=[])
-    data_path = f"{state}/table"
-    run_file_sink(rows, data_path, f"{state}/checkpoint/rows")
-    tables_made = [(table, data_path)]
+    tables.create_empty(spark, table, PURCHASE_SCHEMA)
     if quarantine:
-        q_path = f"{state}/quarantine"
-        run_file_sink(ops.feed_rejects(stream), q_path, f"{state}/checkpoint/rejects")
-        tables_made.append((quarantine, q_path))
-    for name, path in tables_made:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        tables.create_empty(spark, quarantine, "file_name string, value string, reason string")
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        # Decompressed and split once for both tables.
+        lines = ops.classify_feed(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tables.append_once(ops.parse_feed(lines), table, f"{state}/rows/{batch_id}")
+            if quarantine:
+                rejects = lines.filter(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+                tables.append_once(rejects, quarantine, f"{state}/rejects/{batch_id}")
+        finally:
+            lines.unpersist()
+
+    run_batches(stream, load_batch, f"{state}/checkpoint")
+    # Batches run in a session of their own; this one may still know the old files.
+    for name in filter(None, (table, quarantine)):
         spark.catalog.refreshTable(name)
     return spark.table(table)
 
@@ -235,6 +273,26 @@ QUALIFY row_number() OVER (
   ORDER BY charged_at DESC NULLS LAST, aasm_state DESC NULLS LAST, file_name DESC NULLS LAST) = 1
 """
 
+STATUS_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT purchase_id, charged_at, aasm_state FROM purchases
+  UNION SELECT purchase_id, charged_at, aasm_state FROM ({DECODED_ACCEPTED_FEED_SQL})),
+o AS (
+  SELECT *, row_number() OVER w AS place, lag(aasm_state) OVER w AS before
+  FROM e WINDOW w AS (PARTITION BY purchase_id ORDER BY charged_at NULLS FIRST, aasm_state NULLS FIRST))
+SELECT purchase_id, (row_number() OVER w)::INTEGER AS version, aasm_state, charged_at AS valid_from,
+       lead(charged_at) OVER w AS valid_to, lead(place) OVER w IS NULL AS is_current
+FROM o WHERE place = 1 OR aasm_state IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY purchase_id ORDER BY place)
+"""
+
+REPEATED_FEED_LINES_SQL = """
+SELECT file_name, value, count(*)::BIGINT AS repeats, first_file FROM (
+  SELECT file_name, value, min(file_name) OVER (PARTITION BY value) AS first_file,
+         row_number() OVER (PARTITION BY value ORDER BY file_name) AS copy FROM purchase_text)
+WHERE copy > 1 GROUP BY file_name, value, first_file
+"""
+
 _FEED_COLUMNS = ", ".join(f.name for f in PURCHASE_SCHEMA.fields)
 _OTHER_NULL = " AND ".join(
     f"{f.name} IS NULL" for f in PURCHASE_SCHEMA.fields if f.name not in ops.STATUS_COLUMNS

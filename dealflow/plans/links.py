@@ -48,6 +48,12 @@ def top_ranked_pages(spark: SparkSession, data_dir: str, rounds: int = 10, k: in
     return top_k(ranks, [F.col("rank").desc(), F.col("node").asc()], k, rank="position")
 
 
+def page_click_depth(spark: SparkSession, data_dir: str, start: str = "home") -> DataFrame:
+    """Fewest clicks from page ``start`` to every page, null where no path leads:
+    (node, depth)."""
+    return graph.click_depths(links(spark, data_dir), start)
+
+
 def pagerank_until_stable(
     spark: SparkSession, data_dir: str, tolerance: float = 1e-6, max_rounds: int = 100
 ) -> DataFrame:
@@ -106,6 +112,14 @@ def _pagerank_sql(rounds: int, keep_all_nodes: bool) -> str:
 PAGERANK_10_ROUNDS_SQL = _pagerank_sql(10, keep_all_nodes=False)
 PAGERANK_ALL_NODES_10_ROUNDS_SQL = _pagerank_sql(10, keep_all_nodes=True)
 
+CLICK_DEPTH_SQL = EDGES_CTE.replace("WITH", "WITH RECURSIVE", 1) + """
+, nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),
+walk AS (
+  SELECT node, 0 AS depth FROM nodes WHERE node = 'home'
+  UNION SELECT dst, depth + 1 FROM walk JOIN edges ON node = src WHERE depth < 60)
+SELECT node, min(depth)::INTEGER AS depth FROM nodes LEFT JOIN walk USING (node) GROUP BY node
+"""
+
 TOP_20_PAGES_AFTER_10_ROUNDS_SQL = f"""
 SELECT node, rank, position::INTEGER AS position FROM (
   SELECT node, rank, row_number() OVER (ORDER BY rank DESC, node) AS position

@@ -83,6 +83,32 @@ def append(df: DataFrame, table: str) -> None:
         df.write.format("parquet").option("path", new_location(df.sparkSession, table)).saveAsTable(table)
 
 
+def append_once(df: DataFrame, table: str, staging: str) -> None:
+    """Append ``df`` to the existing unpartitioned Parquet ``table``, once for each
+    ``staging`` folder, however often the call is repeated after a failure.
+
+    The rows are first written to ``staging``; a complete folder is never written
+    again.  Its files, whose names are unique, then move into the table's folder one
+    by one, and a repeated call moves those that are still left.  ``staging``
+    must lie in the table's file system.
+    """
+    spark = df.sparkSession
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()}
+    if details["Provider"].lower() != "parquet" or "# Partition Information" in details:
+        raise ValueError(f"{table} is not an unpartitioned Parquet table")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = path(details["Location"])
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(staging, "_SUCCESS")):
+        df.to(spark.table(table).schema).write.mode("overwrite").parquet(staging)
+    files.mkdirs(target)
+    for part in files.globStatus(path(staging, "part-*")):
+        moved = path(target, part.getPath().getName())
+        if not files.rename(part.getPath(), moved) and not files.exists(moved):
+            raise OSError(f"cannot move {part.getPath()} to {moved}")
+    spark.catalog.refreshTable(table)
+
+
 def insert_by_name(df: DataFrame, table: str) -> None:
     """Append ``df`` into the existing ``table``, matching columns by name.
 

@@ -25,6 +25,7 @@ from dealflow.streaming.sinks import (
     empty_like,
     read_batches,
     run_batch_log,
+    run_batches,
     stream_table,
     write_batch_partition,
 )
@@ -102,13 +103,7 @@ def feed_ingest_stream(
         finally:
             classified.unpersist()
 
-    query = (
-        lines.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{state_folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(lines, write_batch, f"{state_folder}/checkpoint")
     return read_batches(spark, loaded_path, PURCHASES), read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 

@@ -1,8 +1,7 @@
 """Exactly-once sinks for streaming jobs, and reading tables as streams.
 
-* :func:`run_file_sink` appends rows with Spark's file sink, which commits each
-  micro-batch in its metadata log; readers of the folder see only committed
-  batches, and a restarted query resumes after the last committed batch.
+* :func:`run_batches` hands each micro-batch to a function that may see a batch
+  again after a failure; a restarted query resumes after the last finished batch.
 * :func:`run_batch_log` keeps a running aggregation without a state store.
   Each micro-batch is aggregated on its own and written to the partition
   ``batch_id=<n>`` of a Parquet folder, replacing that partition if the batch
@@ -43,14 +42,12 @@ def stream_table(
     return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
 
 
-def run_file_sink(rows: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream's rows as Parquet files under ``path`` until the input
-    available now is processed."""
+def run_batches(stream: DataFrame, write_batch, checkpoint: str) -> None:
+    """Call ``write_batch`` (of a batch DataFrame and its number) for every
+    micro-batch until the input available now is processed."""
     query = (
-        rows.writeStream.format("parquet")
-        .option("path", path)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -64,13 +61,7 @@ def run_batch_log(stream: DataFrame, per_batch, path: str, checkpoint: str) -> N
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(per_batch(batch), path, batch_id)
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(stream, write_batch, checkpoint)
 
 
 def combine_log(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dealflow.operators import clustering, factors
 from dealflow.operators import recommend as rec
+from dealflow.plans import recommend
 
 
 def blobs(spark, n=200, seed=1):
@@ -134,3 +135,18 @@ def test_zero_rated_user_scores_zero(spark, ratings):
     zero_users = ratings.groupBy("user_id").agg(F.max("rating").alias("m")).filter("m = 0").select("user_id")
     scored = rec.scored(model, zero_users.join(ratings.select("deal_id").distinct()))
     assert scored.filter(F.col("prediction") != 0.0).count() == 0
+
+
+def test_backtest_compares_both_lists(spark, small):
+    rows = {r["method"]: r for r in recommend.recommendation_backtest(spark, small).collect()}
+    assert set(rows) == {"model", "best_sellers"}
+    p = spark.read.parquet(f"{small}/purchases.parquet").toPandas().dropna(subset=["person_id", "deal_id"])
+    p["liked"] = p["aasm_state"].isin(["paid", "authorized"])
+    last = p["purchase_month"].max()
+    before, after = p[p["purchase_month"] < last], p[(p["purchase_month"] == last) & p["liked"]]
+    after = after[after["person_id"].isin(before["person_id"])]
+    sold = before.groupby("deal_id")["liked"].sum().reset_index().sort_values(["liked", "deal_id"], ascending=[False, True])
+    hit = after[after["deal_id"].isin(sold["deal_id"][:5])]["person_id"].nunique()
+    assert rows["best_sellers"]["hit_users"] == hit
+    assert {r["users"] for r in rows.values()} == {after["person_id"].nunique()}
+    assert recommend.recommendation_backtest(spark, small, month="1900-01").first()["hit_rate"] is None

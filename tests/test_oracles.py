@@ -34,6 +34,13 @@ CASES = {
     "top_deals_per_city": (purchases.top_deals_per_city, purchases.TOP_5_DEALS_PER_CITY_SQL),
     "purchase_dedup": (purchases.purchase_dedup, purchases.DISTINCT_PURCHASES_SQL),
     "purchase_latest_state": (purchases.purchase_latest_state, purchases.LATEST_PURCHASE_STATE_SQL),
+    "buyer_cohort_retention": (purchases.buyer_cohort_retention, purchases.BUYER_COHORT_RETENTION_SQL),
+    "merchant_revenue": (purchases.merchant_revenue, purchases.MERCHANT_REVENUE_SQL),
+    "deal_conversion": (purchases.deal_conversion, purchases.DEAL_CONVERSION_SQL),
+    "deal_series_sales": (purchases.deal_series_sales, purchases.DEAL_SERIES_SALES_SQL),
+    "feed_duplicate_lines": (feed.feed_duplicate_lines, feed.REPEATED_FEED_LINES_SQL),
+    "purchase_status_history": (feed.purchase_status_history, feed.STATUS_HISTORY_SQL),
+    "page_click_depth": (links.page_click_depth, links.CLICK_DEPTH_SQL),
     "category_price_stats": (deals.category_price_stats, deals.CATEGORY_PRICE_STATS_SQL),
     "deal_coordinates": (deals.deal_coordinates, deals.DEAL_COORDINATES_SQL),
     "deal_coordinates_legacy": (deals.deal_coordinates_legacy, deals.DEAL_COORDINATES_LEGACY_SQL),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealflow.operators import purchases as ops
+from dealflow.operators.deals import deal_series
 from dealflow.operators.relational import hash_split
 from dealflow.plans import purchases as plans
 from dealflow.schemas import PURCHASES
@@ -128,3 +129,22 @@ def test_approx_distinct_buyers(spark, medium):
     within = sum(abs(r["buyers_est"] - r["c"]) <= 0.05 * r["c"] + 1 for r in joined)
     assert within >= 0.99 * len(joined)
     assert all(abs(r["buyers_est"] - r["c"]) <= 0.15 * r["c"] + 1 for r in joined)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, medium):
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    whole = plans.rating_sample(spark, medium).collect()
+    try:
+        spark.conf.set(size, "200000")
+        split = plans.rating_sample(spark, medium).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(whole) == sorted(split)
+
+
+def test_series_join_chains_circles_and_absent_originals(spark):
+    # 1 <- 2 <- 3; 4 and 5 in a circle with 6 behind it; 8 and 9 from the absent 7; 10 alone.
+    rows = [(1, None), (2, 1), (3, 2), (4, 5), (5, 4), (6, 5), (8, 7), (9, 7), (10, None)]
+    series = deal_series(spark.createDataFrame(rows, "id long, cloned_from long"))
+    assert dict(series.collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 8: 8, 9: 8, 10: 10}

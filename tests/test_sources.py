@@ -100,3 +100,21 @@ def test_tables_ignore_files_left_by_another_session(spark):
     tables.append(spark.createDataFrame([(1,)], "x int"), name + "_log")
     tables.append(spark.createDataFrame([(2,)], "x int"), name + "_log")
     assert spark.table(name + "_log").count() == 2
+
+
+def test_feed_load_appends_to_a_table_with_rows(spark, small, tmp_folder):
+    """Rows stay, each daily file is added once, and a replayed batch adds nothing."""
+    lines = spark.read.parquet(f"{small}/purchase_text.parquet").limit(50).persist()
+    first, second = (lines.filter(F.crc32("value") % 2 == part) for part in (0, 1))
+    daily, state = f"{tmp_folder}/daily", f"{tmp_folder}/state"
+    table = "feed_target_with_rows"
+    tables.append(spark.read.parquet(f"{small}/purchases.parquet").limit(10), table)
+    files.write_lzo_lines(first.withColumn("file_name", F.lit("one.lzo")), daily, partition_by=["file_name"])
+    assert feed_plans.load_feed_files(spark, daily, table, state_folder=state).count() == 10 + first.count()
+    more = f"{tmp_folder}/more"
+    files.write_lzo_lines(second.withColumn("file_name", F.lit("two.lzo")), more, partition_by=["file_name"])
+    os.rename(f"{more}/file_name=two.lzo", f"{daily}/file_name=two.lzo")
+    for _ in range(2):
+        assert feed_plans.load_feed_files(spark, daily, table, state_folder=state).count() == 60
+    tables.append_once(spark.table(table), table, f"{state}/rows/0")
+    assert spark.table(table).count() == 60
