@@ -83,6 +83,15 @@ def append(df: DataFrame, table: str) -> None:
         df.write.format("parquet").option("path", new_location(df.sparkSession, table)).saveAsTable(table)
 
 
+def point_to(spark: SparkSession, table: str, folder: str, schema: T.StructType) -> None:
+    """Make ``table`` show the Parquet files of ``folder``, creating it if missing."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
+    else:
+        spark.catalog.createTable(table, path=folder, schema=schema, source="parquet")
+    spark.catalog.refreshTable(table)
+
+
 def append_once(df: DataFrame, table: str, staging: str) -> None:
     """Append ``df`` to the existing unpartitioned Parquet ``table``, once for each
     ``staging`` folder, however often the call is repeated after a failure.

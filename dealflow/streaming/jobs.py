@@ -4,9 +4,9 @@ Each job reads its input table as a file stream, records its progress in a
 checkpoint folder and writes an exactly-once sink, then returns the result
 table as a batch DataFrame once everything available has been processed.  Run
 again with the same ``state_folder`` it picks up only new input.  The running
-counts and the status upsert aggregate each micro-batch on its own and combine
-the logged batches when read, so they need no state store however many words,
-deals or purchases they track.
+counts and the status upsert fold each micro-batch into a catalog table, which is
+current after every batch; they need no state store however many words, deals or
+purchases they track.
 """
 
 from __future__ import annotations
@@ -21,11 +21,9 @@ from dealflow.operators.text import explode_tokens
 from dealflow.schemas import PURCHASES, struct_of
 from dealflow.session import run_dir, table_path
 from dealflow.streaming.sinks import (
-    combine_log,
-    empty_like,
     read_batches,
-    run_batch_log,
     run_batches,
+    run_running_table,
     stream_table,
     write_batch_partition,
 )
@@ -36,7 +34,11 @@ QUARANTINE_SCHEMA = struct_of("file_name string, value string, reason string")
 
 
 def word_counts_stream(
-    spark: SparkSession, source: str, state_folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_folder: str,
+    max_files_per_trigger: int | None = None,
+    table: str = "copy_word_counts",
 ) -> DataFrame:
     """Running token counts of copy lines arriving under ``source``."""
     lines = stream_table(spark, source, COPY_SCHEMA, max_files_per_trigger)
@@ -44,18 +46,18 @@ def word_counts_stream(
     def per_batch(batch: DataFrame) -> DataFrame:
         return explode_tokens(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
-    run_batch_log(lines, per_batch, f"{state_folder}/counts", f"{state_folder}/checkpoint")
-    return combine_log(
-        spark,
-        f"{state_folder}/counts",
-        ["word"],
-        [F.sum("count").cast("bigint").alias("count")],
-        per_batch(empty_like(spark, COPY_SCHEMA)),
-    )
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").agg(F.sum("count").alias("count"))
+
+    return run_running_table(lines, per_batch, fold, f"{state_folder}/counts", f"{state_folder}/checkpoint", table)
 
 
 def deal_daily_stream(
-    spark: SparkSession, source: str, state_folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_folder: str,
+    max_files_per_trigger: int | None = None,
+    table: str = "deal_daily_purchases",
 ) -> DataFrame:
     """Per (deal, purchase day) counts of purchases arriving under ``source``.
 
@@ -70,14 +72,12 @@ def deal_daily_stream(
             F.sum(positive_flag(F.col("aasm_state"))).cast("bigint").alias("positive"),
         )
 
-    run_batch_log(rows, per_batch, f"{state_folder}/counts", f"{state_folder}/checkpoint")
-    return combine_log(
-        spark,
-        f"{state_folder}/counts",
-        ["deal_id", "purchase_day"],
-        [F.sum("purchases").cast("bigint").alias("purchases"), F.sum("positive").cast("bigint").alias("positive")],
-        per_batch(empty_like(spark, PURCHASES)),
-    )
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("deal_id", "purchase_day").agg(
+            F.sum("purchases").alias("purchases"), F.sum("positive").alias("positive")
+        )
+
+    return run_running_table(rows, per_batch, fold, f"{state_folder}/counts", f"{state_folder}/checkpoint", table)
 
 
 def feed_ingest_stream(
@@ -108,7 +108,11 @@ def feed_ingest_stream(
 
 
 def status_upsert_stream(
-    spark: SparkSession, source: str, state_folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_folder: str,
+    max_files_per_trigger: int | None = None,
+    table: str = "purchase_status",
 ) -> DataFrame:
     """Current status per purchase id from feed lines arriving under ``source``.
 
@@ -118,24 +122,14 @@ def status_upsert_stream(
     """
     lines = stream_table(spark, source, FEED_SCHEMA, max_files_per_trigger)
 
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("purchase_id").agg(F.max(F.struct("charged_at", "aasm_state", "file_name")).alias("s"))
+        return newest.select("purchase_id", "s.aasm_state", "s.charged_at", "s.file_name")
+
     def per_batch(batch: DataFrame) -> DataFrame:
-        rows = purchase_ops.accepted_feed(batch, keep=["file_name"])
-        return rows.groupBy("purchase_id").agg(F.max(F.struct("charged_at", "aasm_state", "file_name")).alias("s"))
-
-    run_batch_log(lines, per_batch, f"{state_folder}/status", f"{state_folder}/checkpoint")
-    status = combine_log(
-        spark,
-        f"{state_folder}/status",
-        ["purchase_id"],
-        [F.max("s").alias("s")],
-        per_batch(empty_like(spark, FEED_SCHEMA)),
-    )
-    return status.select(
-        "purchase_id",
-        F.col("s.aasm_state").alias("aasm_state"),
-        F.col("s.charged_at").alias("charged_at"),
-        F.col("s.file_name").alias("file_name"),
-    )
+        return latest(purchase_ops.accepted_feed(batch, keep=["file_name"]))
+
+    return run_running_table(lines, per_batch, latest, f"{state_folder}/status", f"{state_folder}/checkpoint", table)
 
 
 # Jobs over the tables of ``data_dir``, each with a new state folder.

@@ -2,23 +2,21 @@
 
 * :func:`run_batches` hands each micro-batch to a function that may see a batch
   again after a failure; a restarted query resumes after the last finished batch.
-* :func:`run_batch_log` keeps a running aggregation without a state store.
-  Each micro-batch is aggregated on its own and written to the partition
-  ``batch_id=<n>`` of a Parquet folder, replacing that partition if the batch
-  is replayed after a failure, so a replay never counts twice.  Because the
-  aggregates are associative (sums, maxima), the current result is the same
-  aggregate over the log, read with :func:`combine_log`; no group is ever held
-  in executor memory between batches.
+* :func:`run_running_table` keeps the current result of a running aggregation in a
+  catalog table, without a state store.  Each micro-batch is folded into the result
+  so far and written as a new snapshot, which the table then points to.  A replayed
+  batch starts from the snapshot before it, so it never counts twice, and reads
+  take one snapshot however many batches there were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealflow.sources.tables import point_to
+
 
 def stream_table(
     spark: SparkSession,
@@ -54,32 +52,44 @@ def run_batches(stream: DataFrame, write_batch, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_batch_log(stream: DataFrame, per_batch, path: str, checkpoint: str) -> None:
-    """Aggregate every micro-batch of ``stream`` with ``per_batch`` (a function of
-    a batch DataFrame) and write the result to ``path/batch_id=<n>``."""
+def _snapshots(spark: SparkSession, path: str):
+    """The file system of ``path`` and the numbers of the snapshots in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return fs, sorted(int(status.getPath().getName()) for status in found)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(per_batch(batch), path, batch_id)
 
-    run_batches(stream, write_batch, checkpoint)
+def run_running_table(stream: DataFrame, per_batch, fold, path: str, checkpoint: str, table: str) -> DataFrame:
+    """Keep ``table`` equal to the running result of ``stream`` and return its rows.
 
+    ``per_batch`` aggregates one micro-batch; ``fold`` combines rows of several such
+    results into rows of the same columns.  Snapshots are numbered by batch under
+    ``path``; the two newest stay, so that running reads of the last one can finish.
+    """
+    spark = stream.sparkSession
+    made: list[int] = []
 
-def combine_log(
-    spark: SparkSession, path: str, key: Sequence[str], aggregates, empty: DataFrame
-) -> DataFrame:
-    """The log's per-batch partial results combined per ``key``.
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fs, numbers = _snapshots(session, path)
+        result = per_batch(batch)
+        earlier = [n for n in numbers if n < batch_id]
+        if earlier:
+            result = fold(session.read.schema(result.schema).parquet(f"{path}/{earlier[-1]}").unionByName(result))
+        result.write.mode("overwrite").parquet(f"{path}/{batch_id}")
+        point_to(session, table, f"{path}/{batch_id}", result.schema)
+        made.append(batch_id)
+        if len(made) > 2:
+            fs.delete(session.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{made.pop(0)}"), True)
 
-    ``empty`` is the per-batch result of an empty input; it stands in for the
-    log when no batch has been written yet (an empty source).
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return empty.groupBy(*key).agg(*aggregates)
-    schema = T.StructType(empty.schema.fields + [T.StructField("batch_id", T.LongType(), True)])
-    log = spark.read.schema(schema).parquet(path).drop("batch_id")
-    return log.groupBy(*key).agg(*aggregates)
+    run_batches(stream, write_batch, checkpoint)
+    _, numbers = _snapshots(spark, path)
+    schema = per_batch(empty_like(spark, stream.schema)).schema
+    if not numbers:
+        return empty_like(spark, schema)
+    point_to(spark, table, f"{path}/{numbers[-1]}", schema)
+    return spark.read.schema(schema).parquet(f"{path}/{numbers[-1]}")
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:

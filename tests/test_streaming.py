@@ -37,6 +37,8 @@ def test_word_count_stream_restart(spark, small, tmp_folder):
     want = counts(text_ops.word_count(lines), ["word"], "count")
     assert counts(got, ["word"], "count") == want
     assert counts(again, ["word"], "count") == want
+    assert counts(spark.table("copy_word_counts"), ["word"], "count") == want
+    assert len([name for name in os.listdir(f"{state}/counts") if name.isdigit()]) <= 4
 
 
 def test_deal_daily_stream(spark, small, tmp_folder):
