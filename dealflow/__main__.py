@@ -1,7 +1,8 @@
 """Run one job from the command line and show or save its result.
 
     python -m dealflow plans.text.word_count /data/marketplace --show 20
-    python -m dealflow plans.geo.geo_cluster_job /data/marketplace
+    python -m dealflow plans.text.word_count --option text_path=/data/copy.txt
+    python -m dealflow plans.geo.geo_cluster_job --option source_table=deals
     python -m dealflow plans.links.edge_file_pagerank /data/marketplace --option rounds=5 --out /data/ranks
 
 The job is named by its module and function under ``dealflow``; options are
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m dealflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function under dealflow, e.g. plans.text.word_count")
-    parser.add_argument("data_dir", help="folder holding the input tables as <table>.parquet")
+    parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <table>.parquet")
     parser.add_argument("--option", action="append", default=[], help="name=value passed to the job")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
@@ -40,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"dealflow.{module_name}"), func_name)
     options = dict(item.split("=", 1) for item in args.option)
     spark = SparkSession.builder.appName(f"dealflow {args.job}").getOrCreate()
-    result = job(spark, args.data_dir, **{k: _value(v) for k, v in options.items()})
+    folder = [args.data_dir] if args.data_dir else []
+    result = job(spark, *folder, **{k: _value(v) for k, v in options.items()})
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.operators import graph
 from dealflow.operators.relational import top_k
 from dealflow.session import read_table
+from dealflow.sources.files import read_lines
 
 LINKS = "link_lines"
 
@@ -32,9 +33,15 @@ def link_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.degrees(links(spark, data_dir))
 
 
-def edge_file_pagerank(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
-    """Unnormalised PageRank after ``rounds`` rounds: (node, rank)."""
-    return graph.pagerank(links(spark, data_dir), rounds)
+def edge_file_pagerank(
+    spark: SparkSession, data_dir: str | None = None, rounds: int = 10, text_path: str | None = None
+) -> DataFrame:
+    """Unnormalised PageRank after ``rounds`` rounds: (node, rank).
+
+    Links come from ``data_dir``, or from the ``src,dst`` lines of ``text_path``.
+    """
+    edges = graph.parse_edges(read_lines(spark, text_path)) if text_path else links(spark, data_dir)
+    return graph.pagerank(edges, rounds)
 
 
 def pagerank_keep_all_nodes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:

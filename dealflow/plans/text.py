@@ -6,28 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.operators import text as ops
 from dealflow.session import read_table
+from dealflow.sources.files import read_lines
 
 COPY = "copy_lines"
 
 
-def copy_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deal copy lines of ``data_dir``."""
-    return read_table(spark, data_dir, COPY)
+def copy_text(spark: SparkSession, data_dir: str | None, text_path: str | None = None) -> DataFrame:
+    """The deal copy lines of ``data_dir``, or the lines of the text files ``text_path``."""
+    return read_lines(spark, text_path) if text_path else read_table(spark, data_dir, COPY)
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str | None = None, text_path: str | None = None) -> DataFrame:
     """How often each space-separated token occurs in the deal copy: (word, count)."""
-    return ops.word_count(copy_text(spark, data_dir))
+    return ops.word_count(copy_text(spark, data_dir, text_path))
 
 
-def sorted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_word_count(spark: SparkSession, data_dir: str | None = None, text_path: str | None = None) -> DataFrame:
     """Token counts of the deal copy in ascending binary word order."""
-    return ops.sorted_word_count(copy_text(spark, data_dir))
+    return ops.sorted_word_count(copy_text(spark, data_dir, text_path))
 
 
-def filter_count(spark: SparkSession, data_dir: str, phrase: str = "Lorem ipsum") -> DataFrame:
+def filter_count(
+    spark: SparkSession, data_dir: str | None = None, phrase: str = "Lorem ipsum", text_path: str | None = None
+) -> DataFrame:
     """Number of copy lines that contain ``phrase`` literally: one row (matching_lines)."""
-    return ops.count_matching(copy_text(spark, data_dir), phrase)
+    return ops.count_matching(copy_text(spark, data_dir, text_path), phrase)
 
 
 def filter_count_of_the(spark: SparkSession, data_dir: str) -> DataFrame:
