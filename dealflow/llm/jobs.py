@@ -21,7 +21,7 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that a tenth of their source's documents share."""
+    """All documents without the lines that over a hundredth of their source's documents share."""
     return drop_site_boilerplate(read_table(spark, data_dir, "documents"))
 
 

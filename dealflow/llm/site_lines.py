@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dealflow.session import materialize, run_dir
 
-BOILERPLATE_RATIO = 0.1
+# Ordinary one-word lines reach half of this share.
+BOILERPLATE_RATIO = 0.01
 LEAST_PAGES = 5
 
 

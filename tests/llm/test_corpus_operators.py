@@ -102,6 +102,16 @@ def test_site_lines_go_where_a_site_repeats_them(spark):
     assert (text[30], text[31], text[32], text[33]) == ("Menu\nMenu", "Menu", None, "")
 
 
+def test_passages_of_a_large_site_go_at_a_small_share(spark):
+    pages = spark.range(2000).selectExpr(
+        "id AS doc_id",
+        "concat('story ', id, CASE WHEN id % 50 = 0 THEN '\\nSubscribe to our letter' WHEN id % 250 = 1 THEN '\\nYes.' ELSE '' END) AS text",
+        "'big' AS source",
+    )
+    text = {r.doc_id: r.text for r in drop_site_boilerplate(pages).collect()}
+    assert (text[50], text[251], text[2]) == ("story 50", "story 251\nYes.", "story 2")
+
+
 def test_mixture_meets_targets(spark):
     docs = documents(spark)
     rows = mix_sources(docs, repeating_weights, block_words=4).collect()
