@@ -1,10 +1,10 @@
 """Licences stated in texts: known sentences, and rules over their order.
 
-Every sentence of a text is normalised and looked up among known licence
-sentences.  The identifiers found, in the order of the text, are then matched
-against an ordered list of rules; a rule names the identifiers that must follow
-each other.  The sentences that a rule explains are used up, so longer rules
-stand before the shorter ones that they contain.
+Known licence sentences are looked for in the normalised text, from where a
+sentence or line begins to where one ends.  The identifiers found, in the order
+of the text, are then matched against an ordered list of rules; a rule names the
+identifiers that must follow each other.  The sentences that a rule explains are
+used up, so longer rules stand before the shorter ones that they contain.
 """
 
 from __future__ import annotations
@@ -73,6 +73,12 @@ def _plain(text: str | Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^a-z0-9]+", " "))
 
 
+def _marked(text: Column) -> Column:
+    """As ``_plain``, but with a line break, not a blank, wherever a sentence or line ends."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), _ENDS, "\n"), r"[^a-z0-9\n]+", " ")
+    return F.trim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"))
+
+
 def find_licenses(
     documents: DataFrame,
     sentences: tuple[tuple[str, str], ...] = SENTENCES,
@@ -89,19 +95,16 @@ def find_licenses(
     by_text = {row["text"]: row["name"] for row in known.select("name", _plain("text").alias("text")).collect()}
     names = F.create_map(*[F.lit(part) for pair in by_text.items() for part in pair])
 
-    def identified(ends: str) -> Column:
-        recognised = F.transform(F.split("text", ends), lambda sentence: F.element_at(names, _plain(sentence)))
-        return F.filter(recognised, lambda name: name.isNotNull())
+    # A sentence may run over several lines and hold a colon or an abbreviation; the longest one at a place counts.
+    longest_first = sorted(by_text, key=len, reverse=True)
+    pattern = r"(?:\A|\n)(" + "|".join(text.replace(" ", r"[ \n]") for text in longest_first) + r")(?=\n|\z)"
+    found = F.regexp_extract_all(_marked(F.col("text")), F.lit(pattern), F.lit(1))
+    identified = F.transform(found, lambda sentence: F.element_at(names, F.translate(sentence, "\n", " ")))
 
     # Only texts that hold the longest word of some known sentence can hold a known sentence.
     telling = sorted({max(text.split(), key=len) for text in by_text})
     worth_reading = reduce(or_, [F.contains(F.lower("text"), F.lit(word)) for word in telling])
-    # A sentence may stand on a line of its own without a full stop, or run over several lines.
-    either = F.transform(
-        F.array(F.struct(identified(_ENDS + r"|\n").alias("lines"), identified(_ENDS).alias("wrapped"))),
-        lambda x: F.when(F.size(x["wrapped"]) > F.size(x["lines"]), x["wrapped"]).otherwise(x["lines"]),
-    )
-    ids = F.when(worth_reading, F.get(either, F.lit(0))).otherwise(F.array().cast("array<string>"))
+    ids = F.when(worth_reading, identified).otherwise(F.array().cast("array<string>"))
     state = F.struct(F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("licenses"))
     steps = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(" " + "  ".join(parts) + " ").alias("ids")) for name, parts in rules])
     matched = F.aggregate(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dealflow.llm.bilinear import text_log_probabilities
 from dealflow.llm.bit_slices import quantised, top_inner_products
 from dealflow.llm.groups import connected_groups
-from dealflow.llm.licenses import find_licenses
+from dealflow.llm.licenses import RULES, SENTENCES, find_licenses
 from dealflow.llm.mixing import fill_targets, mix_sources, mixed_documents, repeating_weights, sainte_lague, word_count
 from dealflow.llm.near_copies import near_copies
 from dealflow.llm.quality import fit_quality
@@ -203,6 +203,13 @@ def test_licenses_by_sentence_order(spark):
     assert got[0].unexplained == [] and got[2].unexplained == ["bsd-grant"]
 
 
+def test_every_license_rule_fires_on_its_own_sentences(spark):
+    known = dict(SENTENCES)
+    texts = [(i, " ".join(known[name].rstrip(":") + "." for name in names)) for i, (_, names) in enumerate(RULES)]
+    got = find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(row.licenses, row.unexplained) for row in got] == [([name], []) for name, _ in RULES]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = dt.datetime(2024, 1, 1, 10, 30)
 
