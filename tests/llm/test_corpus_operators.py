@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 import math
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -210,6 +211,18 @@ def test_every_license_rule_fires_on_its_own_sentences(spark):
     assert [(row.licenses, row.unexplained) for row in got] == [([name], []) for name, _ in RULES]
 
 
+def test_license_files_with_wrapped_sentences_after_a_copyright_line(spark):
+    known = dict(SENTENCES)
+    # The holder is made up for the test.
+    head = "Copyright (c) 2020 Jo Example\n\n"
+    mit = f"MIT License\n\n{head}{textwrap.fill(known['mit-grant'], 78)}\n\n{textwrap.fill(known['mit-notice'], 78)}.\n"
+    conditions = [textwrap.fill(f"{i}. {known[name]}.", 78) for i, name in enumerate(("bsd-source", "bsd-binary", "bsd-endorse"), 1)]
+    bsd = "\n\n".join([head + textwrap.fill(known["bsd-grant"], 78), *conditions])
+    texts = [mit, bsd, f"Licensed under CC BY 4.0\n{mit}"]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.licenses for row in got] == [["MIT"], ["BSD-3-Clause"], ["CC-BY-4.0", "MIT"]]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = dt.datetime(2024, 1, 1, 10, 30)
 
