@@ -1,11 +1,11 @@
 """A mixture of sources at target weights, in whole blocks of words.
 
-The corpus is dealt over shards of bounded size.  In every shard, Sainte-Lague
-apportionment gives each source an integer number of equal blocks: one block
-after another goes to the source with the highest quotient of its target over
-twice the blocks it has, plus one.  Each source then fills its blocks from a
-seeded order of its documents, from a seeded starting point, going around as
-often as needed.
+Sainte-Lague apportionment gives each source an integer number of equal blocks:
+one block after another goes to the source with the highest quotient of its
+target over twice the blocks it has, plus one.  The corpus is dealt over shards
+of bounded size, and the words of a source's blocks over its shards by size.  In
+every shard, each source then takes its words from a seeded order of its
+documents, from a seeded starting point, going around as often as needed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,8 +61,9 @@ def sainte_lague(votes: np.ndarray, seats: int, limits: np.ndarray) -> np.ndarra
         middle = (low + high) / 2
         low, high = (low, middle) if at(middle).sum() <= seats else (middle, high)
     given = at(high)
-    for _ in range(seats - int(given.sum())):
-        given[np.argmax(np.where(given < limits, votes / (2 * given + 1), -1.0))] += 1
+    while (left := seats - int(given.sum())) > 0:
+        quotients = np.where(given < limits, votes / (2 * given + 1), -1.0)
+        given[np.argsort(-quotients, kind="stable")[: min(left, np.count_nonzero(quotients > 0))]] += 1
     return given
 
 
@@ -100,9 +100,14 @@ def mix_sources(
     sources.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
     sizes = np.array([row["words"] for row in sources], float)
     targets = fill_targets(sizes, weigh([row["source"] for row in sources]), share * sizes.sum(), most_repeats)
+    blocks = sainte_lague(targets, round(targets.sum() / block_words), np.ceil(most_repeats * sizes / block_words))
+    source_quotas = np.minimum(blocks * block_words, most_repeats * sizes)
     plan = spark.createDataFrame(
-        [(row["source"], i, int(row["words"]), float(target)) for i, (row, target) in enumerate(zip(sources, targets))],
-        "source string, source_no int, source_size long, target double",
+        [
+            (row["source"], i, int(row["words"]), float(target), int(quota))
+            for i, (row, target, quota) in enumerate(zip(sources, targets, source_quotas))
+        ],
+        "source string, source_no int, source_size long, target double, source_quota long",
     ).withColumnRenamed("source", "planned")
     shards = max(1, -(-int(sizes.sum()) // shard_words))
     dealt = (
@@ -111,19 +116,22 @@ def mix_sources(
         .withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
     )
 
-    def apportion(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("source_no")
-        votes = group["target"] * group["words"] / np.maximum(group["source_size"], 1)
-        limits = np.ceil(most_repeats * group["words"] / block_words)
-        blocks = sainte_lague(votes.to_numpy(), round(votes.sum() / block_words), limits.to_numpy())
-        taken = np.minimum(blocks * block_words, most_repeats * group["words"])
-        return pd.DataFrame({"quota_shard": group["shard"], "quota_source": group["source_no"], "shard_size": group["words"], "quota": taken})
+    # Up to every shard a source has its share of the quota by size, so that rounding never adds up.
+    def share(words: Column) -> Column:
+        whole = F.col("source_quota").cast("decimal(18,0)") * words.cast("decimal(19,0)")
+        return F.call_function("div", whole, F.greatest("source_size", F.lit(1)).cast("decimal(19,0)"))
 
+    reached = F.sum("shard_size").over(Window.partitionBy("source_no").orderBy("shard"))
     quotas = (
-        dealt.groupBy("shard", "source_no", "source_size", "target")
-        .agg(F.sum("size").alias("words"))
-        .groupBy("shard")
-        .applyInPandas(apportion, "quota_shard int, quota_source int, shard_size long, quota long")
+        dealt.groupBy("shard", "source_no", "source_size", "source_quota")
+        .agg(F.sum("size").alias("shard_size"))
+        .withColumn("reached", reached)
+        .select(
+            F.col("shard").alias("quota_shard"),
+            F.col("source_no").alias("quota_source"),
+            "shard_size",
+            (share(F.col("reached")) - share(F.col("reached") - F.col("shard_size"))).alias("quota"),
+        )
     )
     before = F.sum("size").over(
         Window.partitionBy("shard", "source_no").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)

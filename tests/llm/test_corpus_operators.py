@@ -134,6 +134,15 @@ def test_mixture_meets_targets(spark):
     assert mix_sources(docs.limit(0), repeating_weights).count() == 0
 
 
+def test_small_sources_of_short_texts_meet_targets_over_many_shards(spark):
+    docs = spark.range(2200).selectExpr(
+        "id AS doc_id", "if(id < 2000, repeat('word ', 10), concat('w', id)) AS text", "if(id < 2000, 'big', 'small') AS source"
+    )
+    rows = mix_sources(docs, repeating_weights, shard_words=200).where("source = 'small'").collect()
+    assert {row.target for row in rows} == {400.0}
+    assert abs(sum(row.taken for row in rows) - 400) <= 32 and max(row.taken for row in rows) == 2
+
+
 def test_apportionment_by_hand():
     assert sainte_lague([53, 24, 23], 7, [9, 9, 9]).tolist() == [3, 2, 2]
     assert sainte_lague([10, 10], 3, [9, 9]).tolist() == [2, 1]
