@@ -59,9 +59,9 @@ SIGNATURE_SCHEMA = "doc_id long, text_key long, n_shingles long, digest long, di
 # Every shingle marks one of 64 * MARK_WORDS bits.  Bits marked by one of two sets
 # differ by no more than the sets do, which rules pairs out for certain.
 MARK_WORDS = 32
-# A pair is confirmed on its texts unless its sketches agree by this many standard
-# deviations less than those of a pair at the threshold.
-MARGIN = 4.0
+# A pair is confirmed on its texts unless its sketches differ more than those of a
+# pair at the threshold do with this probability, a thirtieth of the bands' loss.
+SKETCH_LOSS = 1e-7
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -122,18 +122,28 @@ def _differing(left: str, right: str) -> Column:
     return total
 
 
-def _alike(left: str, right: str, percent: int) -> Column:
-    """Whether sizes, sketches (within the margin) and marks allow the similarity."""
+def _most_differing(percent: int) -> int:
+    """Number of minima that a pair at the similarity exceeds with a probability of SKETCH_LOSS at most."""
     hashes = BANDS * ROWS
-    similarity = percent / 100
-    agreement = similarity + (1 - similarity) / 4
-    least = agreement - MARGIN * math.sqrt(agreement * (1 - agreement) / hashes)
+    # Two bits of different minima are equal in one of four cases.
+    differing = (1 - percent / 100) * 3 / 4
+    most, beyond = hashes, 0.0
+    while most > 0:
+        beyond += math.comb(hashes, most) * differing**most * (1 - differing) ** (hashes - most)
+        if beyond > SKETCH_LOSS:
+            break
+        most -= 1
+    return most
+
+
+def _alike(left: str, right: str, percent: int) -> Column:
+    """Whether sizes, sketches (but for SKETCH_LOSS) and marks allow the similarity."""
     a, b = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
     marks = sum(
         (F.bit_count(F.get(f"{left}.marks", F.lit(i)).bitwiseXOR(F.get(f"{right}.marks", F.lit(i)))) for i in range(MARK_WORDS)),
         F.lit(0),
     )
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (_differing(left, right) <= math.floor(hashes * (1 - least))) & (
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (_differing(left, right) <= _most_differing(percent)) & (
         (100 + percent) * marks <= (100 - percent) * (a + b)
     )
 

@@ -19,7 +19,7 @@ from dealflow.llm.bit_slices import quantised, top_inner_products
 from dealflow.llm.groups import connected_groups
 from dealflow.llm.licenses import RULES, SENTENCES, find_licenses
 from dealflow.llm.mixing import fill_targets, mix_sources, mixed_documents, repeating_weights, sainte_lague, word_count
-from dealflow.llm.near_copies import near_copies
+from dealflow.llm.near_copies import BANDS, MARK_WORDS, ROWS, WORDS, _alike, near_copies
 from dealflow.llm.quality import fit_quality
 from dealflow.llm.revisits import canonical_url, resolve_revisits, resolved_pages
 from dealflow.llm.scoring import score_column
@@ -62,6 +62,21 @@ def test_near_copies_equal_all_pairs(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_sketches_lose_fewer_pairs_than_bands(spark):
+    hashes = BANDS * ROWS
+
+    def profile(differing):
+        bits = sum(1 << (2 * i) for i in range(differing))
+        sketch = [(bits >> (64 * i)) & ((1 << 64) - 1) for i in range(WORDS)]
+        return (100, [x - (1 << 64) if x >> 63 else x for x in sketch], [0] * MARK_WORDS)
+
+    kind = "struct<n_shingles:long,sketch:array<long>,marks:array<long>>"
+    pairs = spark.createDataFrame([(i, profile(0), profile(i)) for i in range(hashes + 1)], f"differing int, l {kind}, r {kind}")
+    most = pairs.where(_alike("l", "r", 80)).agg(F.max("differing")).first()[0]
+    lost = sum(math.comb(hashes, i) * 0.15**i * 0.85 ** (hashes - i) for i in range(most + 1, hashes + 1))
+    assert most < hashes and lost < (1 - 0.8**ROWS) ** BANDS
+
+
 def test_connected_groups_of_a_chain_and_a_star(spark, tmp_folder):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(200, 200), (None, 3)]
     got = dict(connected_groups(spark.createDataFrame(pairs, "a long, b long"), tmp_folder).collect())
