@@ -20,15 +20,25 @@ from dealflow.session import materialize, run_dir
 
 BLOCK_ROWS = 8_192
 QUERIES_AT_ONCE = 512
-# Values are kept below this size, so that inner products fit in 64 bits.
-LARGEST = 1 << 26
+# Components and inner products are whole numbers below this size.
+LIMIT = 1 << 63
 
 
 def quantised(vector: str | Column, scale: int = 256) -> Column:
-    """floor(scale * x) of every component; null for vectors that are null, empty or not finite throughout."""
-    values = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < LARGEST))
-    return F.when(F.coalesce(sound, F.lit(False)) & (F.size(vector) > 0), values)
+    """floor(scale * x) of every component; null for vectors that are null or not finite throughout.
+
+    Fails where a finite component does not fit in 64 bits.
+    """
+    infinity = F.lit(float("inf"))
+
+    def whole(x: Column) -> Column:
+        size = F.abs(x.cast("double"))
+        too_large = (size < infinity) & (size * scale >= float(LIMIT))
+        error = F.raise_error(F.concat(F.lit("Vector component does not fit in 64 bits: "), x.cast("string")))
+        return F.when(too_large, error.cast("long")).otherwise(F.floor(x.cast("double") * scale))
+
+    sound = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < infinity))
+    return F.when(F.coalesce(sound, F.lit(False)), F.transform(vector, whole))
 
 
 def _matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
@@ -62,10 +72,10 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lowest = values.min(axis=0)
         values = (values - lowest).astype(np.uint64)
         bits = max(int(values.max()).bit_length(), 1)
-        slices = np.zeros((bits, values.shape[1], -(-len(ids) // 64) * 64), bool)
+        packed = np.zeros((bits, values.shape[1], -(-len(ids) // 64) * 8), np.uint8)
         for bit in range(bits):
-            slices[bit, :, : len(ids)] = ((values >> np.uint64(bit)) & np.uint64(1)).T
-        packed = np.packbits(slices, axis=2, bitorder="little")
+            slices = np.packbits(((values >> np.uint64(bit)) & np.uint64(1)).astype(bool).T, axis=1, bitorder="little")
+            packed[bit, :, : slices.shape[1]] = slices
         yield pa.RecordBatch.from_arrays(
             [pa.array([ids.tobytes()]), pa.array([lowest.tobytes()]), pa.array([bits], pa.int32()), pa.array([packed.tobytes()])],
             ["ids", "lowest", "bits", "slices"],
@@ -78,8 +88,9 @@ def _terms(query: np.ndarray, bits: int) -> list[np.ndarray]:
     Slice ``level * width + component`` holds a bit of a component; as many
     further on stands its complement, for negative parts of the query.
     """
-    size = np.abs(query)
-    component, bit = np.nonzero((size[:, None] >> np.arange(max(int(size.max()).bit_length(), 1))) & 1)
+    size = np.abs(query).view(np.uint64)
+    places = np.arange(max(int(size.max()).bit_length(), 1), dtype=np.uint64)
+    component, bit = np.nonzero((size[:, None] >> places) & np.uint64(1))
     level = np.arange(bits)
     slices = level * len(query) + (component + (query[component] < 0) * bits * len(query))[:, None]
     weights = (bit[:, None] + level).ravel()
@@ -144,7 +155,8 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             for query_id, query in zip(row["query_ids"], row["queries"]):
                 query = np.array(query[:width] + [0] * (width - len(query)), np.int64)
                 # -q * v equals q * (top - v) less a constant, so that only sums are needed.
-                offset = int(query @ lowest) - int(-query[query < 0].sum()) * ((1 << bits) - 1)
+                exact = query.astype(object)
+                offset = int(exact @ lowest.astype(object)) + int(exact[query < 0].sum()) * ((1 << bits) - 1)
                 mine = everyone
                 own = np.searchsorted(ids, query_id)
                 if own < len(ids) and ids[own] == query_id:
@@ -153,10 +165,13 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
                         mine[place // 64] &= ~np.uint64(1 << (place % 64))
                 sums = _sum_slices(slices, _terms(query, bits))
                 best = _best(sums, mine, k)
-                scores = np.full(len(best), offset, np.int64)
+                scores = np.full(len(best), offset, object)
                 for place, bitmap in enumerate(sums):
                     if bitmap is not None:
-                        scores += ((bitmap[best // 64] >> (best % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << place
+                        scores += ((bitmap[best // 64] >> (best % 64).astype(np.uint64)) & np.uint64(1)).astype(object) << place
+                for i, score in zip(best, scores):
+                    if not -LIMIT <= score < LIMIT:
+                        raise OverflowError(f"The inner product of vectors {query_id} and {ids[i]} does not fit in 64 bits: {score}")
                 found += [(query_id, int(ids[i]), int(score)) for i, score in zip(best, scores)]
             columns = list(zip(*found)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
@@ -168,7 +183,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have an id and ``values``, a list of whole numbers; rows where
     either is null take no part, a shorter list has zeros at its end, and a query
     does not find rows of its own id.  Ties go to smaller ids.  Rows that repeat
-    an id are candidates each.
+    an id are candidates each.  Fails where a product to return does not fit in 64 bits.
 
     Every block of the index meets every batch of queries once, and keeps k rows
     for each query.

@@ -190,6 +190,7 @@ def test_search_equals_sorted_products(spark):
     vectors += [(300, vectors[0][1]), (301, None), (302, [0.1, None]), (303, [float("nan")] * 6), (304, []), (305, [1.0])]
     rows = spark.createDataFrame(vectors, "id long, vector array<double>").select("id", quantised("vector").alias("values"))
     sound = {i: np.resize(np.floor(np.array(v) * 256).astype(int), 6) if len(v) == 6 else np.array([256, 0, 0, 0, 0, 0]) for i, v in vectors if i < 301 or i == 305}
+    sound[304] = np.zeros(6, int)
     expected = []
     for query in [i for i in sound if i % 50 == 0]:
         scores = sorted((-int(sound[query] @ v), i) for i, v in sound.items() if i != query)[:5]
@@ -199,6 +200,20 @@ def test_search_equals_sorted_products(spark):
     assert top_inner_products(rows.limit(0), rows).count() == 0
 
 
+def test_search_keeps_large_and_empty_vectors(spark):
+    def found(vectors):
+        rows = spark.createDataFrame(vectors, "id long, vector array<double>").select("id", quantised("vector").alias("values"))
+        return [tuple(row) for row in top_inner_products(rows, rows.where("id = 0"), k=5).orderBy("rank").collect()]
+
+    large = 2.0**40
+    vectors = [(0, [1.0, -1.0]), (1, [large, 0.5]), (2, [-large, 0.0]), (3, []), (4, [float("inf"), 0.0])]
+    assert found(vectors) == [(0, 1, 1, 2**56 - 2**15), (0, 2, 3, 0), (0, 3, 2, -(2**56))]
+    with pytest.raises(Exception, match="inner product of vectors 0 and 1 does not fit in 64 bits"):
+        found([(0, [large]), (1, [large])])
+    with pytest.raises(Exception, match="component does not fit in 64 bits"):
+        found([(0, [1.0]), (1, [1e300])])
+
+
 def test_classifiers_learn_marked_texts(spark):
     rows = [row.text for row in documents(spark, count=200).collect()]
     # The insult is made up.
