@@ -10,6 +10,7 @@ from dealflow.llm.bit_slices import quantised, top_inner_products
 from dealflow.llm.licenses import find_licenses
 from dealflow.llm.mixing import mix_sources, repeating_weights
 from dealflow.llm.near_copies import near_copies
+from dealflow.llm.pieces import Pieces, default_model, round_trip
 from dealflow.llm.site_lines import drop_site_boilerplate
 from dealflow.llm.winnowing import benchmark_overlap
 from dealflow.session import read_table
@@ -58,3 +59,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document states."""
     return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Token ids of every document by the sentencepiece vocabulary at ``model``, and the text they decode to, as digests."""
+    trip = round_trip("text", Pieces(model or default_model()))
+    return read_table(spark, data_dir, "documents").select("doc_id", trip.alias("trip")).select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
