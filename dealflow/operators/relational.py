@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.session import materialize, run_dir
+
 
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank"
@@ -21,6 +23,28 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank: str = "rank") -> DataFrame:
+    """Number the rows of every group 1, 2, ... under ``order``, however large a group is.
+
+    Rows are dealt to tasks by ranges of (group, order), so a group may spread over
+    many tasks.  Each task numbers its own rows; the counts of the tasks before it are
+    added.  ``group`` may be null; equal rows under ``order`` are numbered in any order.
+    """
+    keys = [F.col(group), *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed, f"{run_dir(df.sparkSession, 'ranks')}/placed")
+    # The upper bits of a place are the task's number.
+    task = F.shiftright("_place", 33)
+    parts = placed.groupBy(group, task.alias("_task")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_task")) - F.col("_n")
+    starts = parts.select(F.col(group).alias("_group"), "_task", (before + 1 - F.col("_first")).alias("_shift"))
+    return (
+        placed.join(starts, (task == F.col("_task")) & F.col(group).eqNullSafe(F.col("_group")))
+        .withColumn(rank, (F.col("_place") + F.col("_shift")).cast("int"))
+        .select(*df.columns, rank)
+    )
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first k rows overall, numbered 1..k (a take-ordered of k rows per task)."""
     return df.orderBy(*order).limit(k).withColumn(

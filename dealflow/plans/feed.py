@@ -294,7 +294,7 @@ WHERE copy > 1 GROUP BY file_name, value, first_file
 """
 
 _FEED_COLUMNS = ", ".join(f.name for f in PURCHASE_SCHEMA.fields)
-_OTHER_NULL = " AND ".join(
+ONLY_STATUS_SQL = " AND ".join(
     f"{f.name} IS NULL" for f in PURCHASE_SCHEMA.fields if f.name not in ops.STATUS_COLUMNS
 )
 _TEXT_ORDER = ", ".join(f"{f.name}::VARCHAR DESC NULLS LAST" for f in PURCHASE_SCHEMA.fields)
@@ -309,7 +309,7 @@ _MERGED_SELECT = ", ".join(
 )
 MERGED_PURCHASES_SQL = f"""
 WITH feed AS (
-  SELECT {_FEED_COLUMNS}, ({_OTHER_NULL}) AS is_update FROM ({DECODED_ACCEPTED_FEED_SQL})),
+  SELECT {_FEED_COLUMNS}, ({ONLY_STATUS_SQL}) AS is_update FROM ({DECODED_ACCEPTED_FEED_SQL})),
 candidates AS (
   SELECT {_FEED_COLUMNS}, 0 AS src FROM purchases WHERE purchase_id IS NOT NULL
   UNION ALL

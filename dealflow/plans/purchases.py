@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.ratings import is_positive, positive_flag
 from dealflow.operators import purchases as ops
 from dealflow.operators.deals import deal_series
-from dealflow.operators.relational import hash_split, sample_rows, top_k_per_group
+from dealflow.operators.relational import hash_split, rank_within_groups, sample_rows, top_k_per_group
 from dealflow.session import read_table
 
 PURCHASES = "purchases"
@@ -138,7 +138,8 @@ def merchant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     (merchant_id, purchase_month, positive, revenue_usd, rank).
 
     Purchases are summed per deal and month before they meet the deals, so a deal
-    that sells very often is a few rows in the join.
+    that sells very often is a few rows in the join.  A month's merchants are ranked
+    by many tasks.
     """
     merchants = read_table(spark, data_dir, DEALS).select(F.col("id").alias("deal_id"), "merchant_id")
     by_deal = (
@@ -153,7 +154,7 @@ def merchant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("n").alias("positive"), F.sum("usd").alias("revenue_usd"))
     )
     order = [F.round("revenue_usd", 2).desc_nulls_last(), F.col("merchant_id").asc_nulls_last()]
-    return totals.withColumn("rank", F.row_number().over(Window.partitionBy("purchase_month").orderBy(*order)))
+    return rank_within_groups(totals, "purchase_month", order)
 
 
 def deal_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ _TYPES = {
     "float": T.FloatType(),
     "boolean": T.BooleanType(),
     "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
     "array<string>": T.ArrayType(T.StringType(), True),
 }
 

@@ -17,7 +17,10 @@ from pyspark.storagelevel import StorageLevel
 
 from dealflow.functions.ratings import positive_flag
 from dealflow.operators import purchases as purchase_ops
+from dealflow.operators.ranges import DAY, utc_seconds
 from dealflow.operators.text import explode_tokens
+from dealflow.operators.visits import visit_parts, visits
+from dealflow.plans.feed import DECODED_ACCEPTED_FEED_SQL, ONLY_STATUS_SQL
 from dealflow.schemas import PURCHASES, struct_of
 from dealflow.session import run_dir, table_path
 from dealflow.streaming.sinks import (
@@ -30,6 +33,11 @@ from dealflow.streaming.sinks import (
 
 COPY_SCHEMA = struct_of("file_name string, line_no int, value string")
 FEED_SCHEMA = struct_of("file_name string, value string")
+EVENT_SCHEMA = struct_of(
+    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+)
+# An update belongs to a purchase for this long.
+UPDATE_DAYS = 90
 QUARANTINE_SCHEMA = struct_of("file_name string, value string, reason string")
 
 
@@ -132,6 +140,76 @@ def status_upsert_stream(
     return run_running_table(lines, per_batch, latest, f"{state_folder}/status", f"{state_folder}/checkpoint", table)
 
 
+def visit_stream(
+    spark: SparkSession,
+    source: str,
+    state_folder: str,
+    max_files_per_trigger: int | None = None,
+    pause_minutes: int = 30,
+    table: str = "site_visits",
+) -> DataFrame:
+    """Visits of site events arriving under ``source``, brought up to date after every batch.
+
+    Events may come in any order: a late one extends a visit or joins two.
+    """
+    events = stream_table(spark, source, EVENT_SCHEMA, max_files_per_trigger)
+    pause = pause_minutes * 60
+    return run_running_table(
+        events,
+        lambda batch: visit_parts(batch, pause),
+        lambda rows: visit_parts(rows, pause),
+        f"{state_folder}/events",
+        f"{state_folder}/checkpoint",
+        table,
+        present=lambda rows: visits(rows, pause),
+    )
+
+
+def _updates_with_purchases(rows: DataFrame) -> DataFrame:
+    """Each status update with the time of the latest purchase that it can belong to."""
+    bought = rows.where("NOT is_update").select("purchase_id", F.translate("time", "TZ", " ").alias("purchase_time"), "at")
+    update = ["purchase_id", F.col("time").alias("charged_at"), "aasm_state"]
+    updates = rows.where("is_update").select(*update, F.col("at").alias("charged"))
+    fits = (F.col("u.purchase_id") == F.col("b.purchase_id")) & F.col("charged").between(F.col("at"), F.col("at") + UPDATE_DAYS * DAY)
+    return (
+        updates.alias("u")
+        .join(bought.alias("b"), fits, "left")
+        .groupBy("u.purchase_id", "charged_at", "aasm_state")
+        .agg(F.max("purchase_time").alias("purchase_time"))
+    )
+
+
+def update_match_stream(
+    spark: SparkSession,
+    purchases: str,
+    feed: str,
+    state_folder: str,
+    max_files_per_trigger: int | None = None,
+    table: str = "matched_status_updates",
+) -> DataFrame:
+    """Status updates of the feed matched with purchases while both arrive as streams.
+
+    Either side may be ahead: what has come of both is kept, and every update is
+    in the table from its batch on, with a purchase time once that purchase is known.
+    """
+    bought = stream_table(spark, purchases, PURCHASES, max_files_per_trigger).select(
+        "purchase_id", F.col("purchase_time").alias("time"), F.lit(None).cast("string").alias("aasm_state"), F.lit(False).alias("is_update")
+    )
+    lines = stream_table(spark, feed, FEED_SCHEMA, max_files_per_trigger)
+    updates = purchase_ops.accepted_feed(lines).where(purchase_ops.is_status_update()).select(
+        "purchase_id", F.col("charged_at").alias("time"), "aasm_state", F.lit(True).alias("is_update")
+    )
+    return run_running_table(
+        bought.unionByName(updates).withColumn("at", utc_seconds("time")).where("is_update OR at IS NOT NULL"),
+        DataFrame.distinct,
+        DataFrame.distinct,
+        f"{state_folder}/seen",
+        f"{state_folder}/checkpoint",
+        table,
+        present=_updates_with_purchases,
+    )
+
+
 # Jobs over the tables of ``data_dir``, each with a new state folder.
 
 
@@ -160,3 +238,42 @@ def stream_purchase_status_upsert(spark: SparkSession, data_dir: str) -> DataFra
     return status_upsert_stream(
         spark, table_path(data_dir, "purchase_text"), run_dir(spark, "stream_purchase_status_upsert")
     )
+
+
+def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user from site events read as a stream: (user_id, started_at, ended_at, events, purchased)."""
+    return visit_stream(spark, table_path(data_dir, "events"), run_dir(spark, "stream_visit_sessions"))
+
+
+def stream_status_update_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status updates with the purchase they belong to, both read as streams:
+    (purchase_id, charged_at, aasm_state, purchase_time)."""
+    return update_match_stream(
+        spark, table_path(data_dir, "purchases"), table_path(data_dir, "purchase_text"), run_dir(spark, "stream_status_update_match")
+    )
+
+
+VISITS_SQL = """
+WITH e AS (
+  SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTE AS later
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE later) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM e)
+SELECT user_id, min(ts) AS started_at, max(ts) AS ended_at, count(DISTINCT event_id) AS events,
+       coalesce(bool_or(event_type = 'purchase'), false) AS purchased
+FROM v GROUP BY user_id, visit
+"""
+
+_TIME_FORM = r"\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)"
+UPDATES_WITH_PURCHASES_SQL = rf"""
+WITH u AS (
+  SELECT DISTINCT purchase_id, charged_at, aasm_state FROM ({DECODED_ACCEPTED_FEED_SQL}) WHERE {ONLY_STATUS_SQL}),
+t AS (
+  SELECT *, CASE WHEN regexp_full_match(charged_at, '{_TIME_FORM}')
+    THEN try_cast(replace(replace(charged_at, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS charged FROM u),
+p AS (
+  SELECT purchase_id, try_cast(replace(replace(purchase_time, 'T', ' '), 'Z', '') AS TIMESTAMP) AS bought
+  FROM purchases WHERE regexp_full_match(purchase_time, '{_TIME_FORM}'))
+SELECT t.purchase_id, charged_at, aasm_state, strftime(max(bought), '%Y-%m-%d %H:%M:%S') AS purchase_time
+FROM t LEFT JOIN p ON t.purchase_id = p.purchase_id AND charged BETWEEN bought AND bought + INTERVAL 90 DAY
+GROUP BY ALL
+"""

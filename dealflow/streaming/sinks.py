@@ -60,15 +60,20 @@ def _snapshots(spark: SparkSession, path: str):
     return fs, sorted(int(status.getPath().getName()) for status in found)
 
 
-def run_running_table(stream: DataFrame, per_batch, fold, path: str, checkpoint: str, table: str) -> DataFrame:
+def run_running_table(
+    stream: DataFrame, per_batch, fold, path: str, checkpoint: str, table: str, present=None
+) -> DataFrame:
     """Keep ``table`` equal to the running result of ``stream`` and return its rows.
 
     ``per_batch`` aggregates one micro-batch; ``fold`` combines rows of several such
-    results into rows of the same columns.  Snapshots are numbered by batch under
-    ``path``; the two newest stay, so that running reads of the last one can finish.
+    results into rows of the same columns.  Where the table shows something else than
+    these rows, ``present`` makes it from them after every batch.  Snapshots are numbered
+    by batch under ``path``; the two newest stay, so that running reads of the last
+    one can finish.
     """
     spark = stream.sparkSession
     made: list[int] = []
+    folders = [path, f"{path}-shown"] if present else [path]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -78,18 +83,24 @@ def run_running_table(stream: DataFrame, per_batch, fold, path: str, checkpoint:
         if earlier:
             result = fold(session.read.schema(result.schema).parquet(f"{path}/{earlier[-1]}").unionByName(result))
         result.write.mode("overwrite").parquet(f"{path}/{batch_id}")
-        point_to(session, table, f"{path}/{batch_id}", result.schema)
+        if present:
+            result = present(session.read.schema(result.schema).parquet(f"{path}/{batch_id}"))
+            result.write.mode("overwrite").parquet(f"{folders[-1]}/{batch_id}")
+        point_to(session, table, f"{folders[-1]}/{batch_id}", result.schema)
         made.append(batch_id)
         if len(made) > 2:
-            fs.delete(session.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{made.pop(0)}"), True)
+            old = made.pop(0)
+            for folder in folders:
+                fs.delete(session.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{old}"), True)
 
     run_batches(stream, write_batch, checkpoint)
-    _, numbers = _snapshots(spark, path)
-    schema = per_batch(empty_like(spark, stream.schema)).schema
+    _, numbers = _snapshots(spark, folders[-1])
+    shown = per_batch(empty_like(spark, stream.schema))
+    schema = (present(shown) if present else shown).schema
     if not numbers:
         return empty_like(spark, schema)
-    point_to(spark, table, f"{path}/{numbers[-1]}", schema)
-    return spark.read.schema(schema).parquet(f"{path}/{numbers[-1]}")
+    point_to(spark, table, f"{folders[-1]}/{numbers[-1]}", schema)
+    return spark.read.schema(schema).parquet(f"{folders[-1]}/{numbers[-1]}")
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "deals deal_tsv purchases purchase_text copy_lines link_lines weight_lines age_lines "
-    "embeddings customer orders lineitem"
+    "embeddings customer orders lineitem events"
 ).split()
 
 
