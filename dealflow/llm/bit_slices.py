@@ -152,7 +152,7 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             everyone = np.packbits(np.arange(slices.shape[1] * 64) < len(ids), bitorder="little").view(np.uint64)
             slices = np.concatenate((slices, ~slices))
             found: list[tuple] = []
-            for query_id, query in zip(row["query_ids"], row["queries"]):
+            for query_no, (query_id, query) in enumerate(zip(row["query_ids"], row["queries"])):
                 query = np.array(query[:width] + [0] * (width - len(query)), np.int64)
                 # -q * v equals q * (top - v) less a constant, so that only sums are needed.
                 exact = query.astype(object)
@@ -172,9 +172,9 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
                 for i, score in zip(best, scores):
                     if not -LIMIT <= score < LIMIT:
                         raise OverflowError(f"The inner product of vectors {query_id} and {ids[i]} does not fit in 64 bits: {score}")
-                found += [(query_id, int(ids[i]), int(score)) for i, score in zip(best, scores)]
-            columns = list(zip(*found)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+                found += [(query_id, query_no, int(ids[i]), int(score)) for i, score in zip(best, scores)]
+            columns = list(zip(*found)) or [(), (), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "query_no", "vec_id", "score"])
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -183,7 +183,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have an id and ``values``, a list of whole numbers; rows where
     either is null take no part, a shorter list has zeros at its end, and a query
     does not find rows of its own id.  Ties go to smaller ids.  Rows that repeat
-    an id are candidates each.  Fails where a product to return does not fit in 64 bits.
+    an id are candidates each, and rows of ``queries`` that repeat an id are each
+    answered in full.  Fails where a product to return does not fit in 64 bits.
 
     Every block of the index meets every batch of queries once, and keeps k rows
     for each query.
@@ -212,7 +213,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         .repartition(blocks, "block")
         .join(index.repartition(blocks, "block"), "block")
         .select("ids", "lowest", "bits", "slices", "query_ids", "queries")
-        .mapInArrow(lambda batches: _searched(batches, k), "query_id long, vec_id long, score long")
+        .mapInArrow(lambda batches: _searched(batches, k), "query_id long, query_no long, vec_id long, score long")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "query_no").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -75,6 +75,7 @@ def mix_sources(
     seed: int = 17,
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of every document a mixture takes.
 
@@ -84,7 +85,8 @@ def mix_sources(
     row of ``documents``: doc_id, source, size (words), source_size, target (its
     source's words in the mixture), taken, and for cutting the text: rounds (how
     often all of it is taken), and the words from run_start to run_end, and up to
-    run_wrap, that are taken once more.  Null texts have no words.  Reruns agree.
+    run_wrap, that are taken once more, and the columns that ``keep`` names.  Null
+    texts have no words; repeated rows are documents of their own.  Reruns agree.
 
     Sources and their weights are held by the driver, one row each.
     """
@@ -92,7 +94,7 @@ def mix_sources(
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = materialize(
         documents.select(
-            "doc_id", "source", word_count("text").alias("size"), order.alias("place")
+            "doc_id", "source", word_count("text").alias("size"), order.alias("place"), *keep
         ),
         run_dir(spark, "mixing"),
     )
@@ -134,7 +136,7 @@ def mix_sources(
         )
     )
     before = F.sum("size").over(
-        Window.partitionBy("shard", "source_no").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("shard", "source_no").orderBy("place", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     )
     # A shard's documents of a source lie on a circle; the last, partial round is a run on it.
     length = F.greatest("shard_size", F.lit(1))
@@ -149,7 +151,7 @@ def mix_sources(
         .withColumn("run_end", _within(F.col("end")))
         .withColumn("run_wrap", _within(F.col("end") - length))
         .withColumn("taken", F.col("rounds") * F.col("size") + F.col("run_end") - F.col("run_start") + F.col("run_wrap"))
-        .select("doc_id", "source", "size", "source_size", "target", "taken", "place", "rounds", "run_start", "run_end", "run_wrap")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "place", "rounds", "run_start", "run_end", "run_wrap", *keep)
     )
 
 
@@ -166,31 +168,29 @@ def mixed_documents(documents: DataFrame, weigh: Callable[[Sequence[str | None]]
     """The mixture itself: every taken text as often as it is taken, cut where a run begins or ends.
 
     Returns the columns of ``documents`` and ``copy`` (from 0); texts that are
-    not taken are left out.  Cut texts begin and end with a whole word.
+    not taken are left out.  Cut texts begin and end with a whole word.  Every row is
+    taken as planned for it, also where rows are equal.
     """
-    plan = mix_sources(documents, weigh, seed=seed, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("place").alias("_place"), "size", "rounds", "run_start", "run_end", "run_wrap"
-    ).dropDuplicates(["_id", "_place"])
+    rows = materialize(
+        documents.select(F.struct("*").alias("row"), "doc_id", "source", "text").withColumn("row_key", F.monotonically_increasing_id()),
+        f"{run_dir(documents.sparkSession, 'mixture')}/rows",
+    )
+    parts = F.struct("size", "rounds", "run_start", "run_end", "run_wrap").alias("plan")
+    plan = mix_sources(rows, weigh, seed=seed, keep=["row_key"], **options).where("taken > 0").select("row_key", parts)
     pieces = F.flatten(
         F.array(
-            F.array_repeat(F.struct(F.lit(0).cast("long").alias("from"), F.col("_plan.size").alias("to")), F.col("_plan.rounds").cast("int")),
+            F.array_repeat(F.struct(F.lit(0).cast("long").alias("from"), F.col("plan.size").alias("to")), F.col("plan.rounds").cast("int")),
             F.array(
-                F.struct(F.col("_plan.run_start").alias("from"), F.col("_plan.run_end").alias("to")),
-                F.struct(F.lit(0).cast("long").alias("from"), F.col("_plan.run_wrap").alias("to")),
+                F.struct(F.col("plan.run_start").alias("from"), F.col("plan.run_end").alias("to")),
+                F.struct(F.lit(0).cast("long").alias("from"), F.col("plan.run_wrap").alias("to")),
             ),
         )
     )
     pieces = F.filter(pieces, lambda piece: piece["to"] > piece["from"])
-    plan = plan.select("_id", "_place", F.struct("size", "rounds", "run_start", "run_end", "run_wrap").alias("_plan"))
-    joined = documents.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text")).join(
-        plan, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_place"))
-    )
-    whole = (F.col("_piece.to") - F.col("_piece.from")) == F.col("_plan.size")
+    joined = rows.join(plan, "row_key")
+    whole = (F.col("piece.to") - F.col("piece.from")) == F.col("plan.size")
     words = F.regexp_extract_all("text", F.lit(_WORD_AND_BLANKS), F.lit(0))
-    cut = F.array_join(F.slice(words, (F.col("_piece.from") + 1).cast("int"), (F.col("_piece.to") - F.col("_piece.from")).cast("int")), "")
-    rest = [name for name in documents.columns if name != "copy"]
-    return (
-        joined.select("*", F.posexplode(pieces).alias("_copy", "_piece"))
-        .withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
-        .select(*rest, F.col("_copy").alias("copy"))
-    )
+    cut = F.array_join(F.slice(words, (F.col("piece.from") + 1).cast("int"), (F.col("piece.to") - F.col("piece.from")).cast("int")), "")
+    text = F.when(whole, F.col("text")).otherwise(cut).alias("text")
+    rest = [text if name == "text" else F.col("row")[name].alias(name) for name in documents.columns if name != "copy"]
+    return joined.select("row", "text", "plan", F.posexplode(pieces).alias("nth", "piece")).select(*rest, F.col("nth").alias("copy"))

@@ -71,7 +71,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     * ``missing``: no earlier full response, or no URL or time.
 
     Only resolved revisits have the other columns.  Captures of the same time are
-    ordered by record_id.
+    ordered by record_id.  Responses that repeat a record_id are one response; every
+    revisit row, repeated or not, has a row of its own.
     """
     plain = captures.select(
         "record_id",
@@ -94,7 +95,12 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .where("carried_id IS NOT NULL")
         .select(F.col("page").alias("carried_page"), F.col("slice").alias("carried_slice"), "carried_id")
     )
-    responses = known.where("NOT is_revisit AND status = 200").select(F.col("record_id").alias("carried_id"), full.alias("carried"))
+    responses = (
+        known.where("NOT is_revisit AND status = 200")
+        .select(F.col("record_id").alias("carried_id"), full.alias("carried"))
+        .groupBy("carried_id")
+        .agg(F.min("carried").alias("carried"))
+    )
     found = (
         known.withColumn("inside", F.last(own, ignorenulls=True).over(before))
         .where("is_revisit")
@@ -131,7 +137,7 @@ def _type(captures: DataFrame) -> str:
 
 def resolved_pages(captures: DataFrame) -> DataFrame:
     """All revisits with the bodies of the responses they stand for (``captures`` has ``body``)."""
-    bodies = captures.where("NOT is_revisit").select(F.col("record_id").alias("response_id"), "body")
+    bodies = captures.where("NOT is_revisit").groupBy(F.col("record_id").alias("response_id")).agg(F.min("body").alias("body"))
     return resolve_revisits(captures).join(bodies, "response_id", "left").select(
         "record_id", "outcome", "response_id", "status", "headers", "body"
     )

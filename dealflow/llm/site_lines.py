@@ -9,7 +9,10 @@ from dealflow.session import materialize, run_dir
 
 # Ordinary one-word lines reach half of this share.
 BOILERPLATE_RATIO = 0.01
+# On fewer pages a line may repeat by chance, unless these are most of the site.
 LEAST_PAGES = 5
+# A site's lines are listed in this many parts, so that each is looked up in a short list.
+PARTS = 256
 
 
 def _line_key(line: Column) -> Column:
@@ -26,9 +29,10 @@ def drop_site_boilerplate(
     """Drop lines that occur on more than ``ratio`` of their host's pages.
 
     A line counts once a page, without surrounding blanks, and must occur on
-    ``least_pages`` pages at least, so small sites keep their text.  Blank lines,
-    null texts and pages without a host stay as they are.  Returns the columns of
-    ``pages``; the text is empty where every line went.
+    ``least_pages`` pages, or on more than half of the pages of a smaller site and
+    on two at least.  Blank lines, null texts and pages without a host stay as
+    they are.  Returns the columns of ``pages``, whatever their names; the text is empty
+    where every line went.  Repeated rows are pages of their own.
     """
     spark = pages.sparkSession
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
@@ -37,24 +41,31 @@ def drop_site_boilerplate(
         sited.select(F.col(host).alias("site"), F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("on_pages"))
-        .where(F.col("on_pages") >= least_pages)
+        .where("on_pages > 1")
     )
     totals = sited.groupBy(F.col(host).alias("site")).agg(F.count("*").alias("all_pages"))
+    enough = (F.col("on_pages") >= least_pages) | (2 * F.col("on_pages") > F.col("all_pages"))
+    part = F.pmod("line", F.lit(PARTS)).cast("int")
     # A site has at most (lines per page) / ratio such lines.
-    boilerplate = materialize(
+    parts = (
         frequent.join(totals, "site")
-        .where(F.col("on_pages") > ratio * F.col("all_pages"))
-        .groupBy(F.col("site").alias("boilerplate_site"))
-        .agg(F.collect_set("line").alias("boilerplate_lines")),
-        run_dir(spark, "boilerplate"),
+        .where(enough & (F.col("on_pages") > ratio * F.col("all_pages")))
+        .groupBy("site", part.alias("part"))
+        .agg(F.collect_set("line").alias("lines"))
+        .groupBy("site")
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "lines"))).alias("by_part"))
     )
+    by_part = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.element_at("by_part", i))
+    boilerplate = materialize(parts.select("site", by_part.alias("dropped")), run_dir(spark, "boilerplate"))
+
+    def is_dropped(line: Column) -> Column:
+        key = _line_key(line)
+        return F.coalesce(F.array_contains(F.get("dropped", F.pmod(key, F.lit(PARTS)).cast("int")), key), F.lit(False))
+
     kept = F.array_join(
-        F.filter(
-            F.split(text, "\n"),
-            lambda line: (F.trim(line) == "") | ~F.array_contains("boilerplate_lines", _line_key(line)),
-        ),
+        F.filter(F.split(F.col("page")[text], "\n"), lambda line: (F.trim(line) == "") | ~is_dropped(line)),
         "\n",
     )
-    joined = pages.join(boilerplate, F.col(host) == F.col("boilerplate_site"), "left")
-    cleaned = F.when(F.col("boilerplate_lines").isNull(), F.col(text)).otherwise(kept)
-    return joined.withColumn(text, cleaned).select(*pages.columns)
+    joined = pages.select(F.struct("*").alias("page")).join(boilerplate, F.col("page")[host] == F.col("site"), "left")
+    cleaned = F.when(F.col("dropped").isNull(), F.col("page")[text]).otherwise(kept)
+    return joined.select(*(cleaned.alias(name) if name == text else F.col("page")[name].alias(name) for name in pages.columns))
