@@ -30,16 +30,24 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents as ``row``, with a ``doc_id`` of their own for each row, also where ids are null or repeated."""
+    rows = docs.select(F.struct("*").alias("row"), "text").withColumn("doc_id", F.monotonically_increasing_id())
+    return materialize(rows, f"{run_dir(spark, 'keyed')}/rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-copies."""
-    dropped = near_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first row of each group of near-copies; equal rows with words are copies of each other."""
+    rows = keyed(spark, docs)
+    dropped = near_copies(rows).where("NOT kept").select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that share no passage of ten words with a benchmark item."""
-    dropped = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = keyed(spark, docs)
+    dropped = benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
