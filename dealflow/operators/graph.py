@@ -15,6 +15,7 @@ lets a lost executor's work restart from the last save instead of the input.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,112 @@ def click_depths(edges: DataFrame, start: str) -> DataFrame:
         found, depth = ahead.join(reached, "node", "left_anti"), depth + 1
 
 
+def triangles(edges: DataFrame) -> DataFrame:
+    """Neighbours, triangles and clustering of every page, whatever the direction of its links:
+    (node, neighbours, triangles, clustering).
+
+    Links point from the page with fewer neighbours to the one with more.  A page
+    then has few links to pair with each other (at most the root of twice the number
+    of links), hubs included, and each triangle is found once.
+    """
+    folder = run_dir(edges.sparkSession, "triangles")
+    known = distinct_edges(edges)
+    nodes = known.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    pairs = materialize(
+        known.filter("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct(),
+        f"{folder}/pairs",
+    )
+    counts = materialize(
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("neighbours")),
+        f"{folder}/counts",
+    )
+    of = {side: counts.select(F.col("node").alias(side), F.struct("neighbours", "node").alias(f"{side}_order")) for side in "ab"}
+    first, last = F.least("a_order", "b_order"), F.greatest("a_order", "b_order")
+    pointed = materialize(
+        pairs.join(of["a"], "a").join(of["b"], "b").select(first["node"].alias("low"), last["node"].alias("high"), last.alias("order")),
+        f"{folder}/pointed",
+    )
+    left = pointed.select("low", F.col("high").alias("x"), F.col("order").alias("x_order"))
+    right = pointed.select("low", F.col("high").alias("y"), F.col("order").alias("y_order"))
+    wedges = left.join(right, "low").filter("x_order < y_order").select("low", "x", "y")
+    closed = wedges.join(pointed.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    corners = closed.select(F.explode(F.array("low", "x", "y")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    n, t = (F.coalesce(name, F.lit(0)) for name in ("neighbours", "triangles"))
+    return nodes.join(counts, "node", "left").join(corners, "node", "left").select(
+        "node", n.alias("neighbours"), t.alias("triangles"), F.when(n > 1, 2 * t / (n * (n - 1))).alias("clustering")
+    )
+
+
+def _trimmed(links: DataFrame, folder: str) -> DataFrame:
+    """Links between pages that have links both in and out, after repeated removal of the others."""
+    step, size = 0, links.count()
+    while True:
+        both = links.select(F.col("src").alias("node")).intersect(links.select(F.col("dst").alias("node")))
+        inner = links.join(both.withColumnRenamed("node", "src"), "src", "left_semi")
+        links = materialize(inner.join(both.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst"), f"{folder}/{step}")
+        left = links.count()
+        if left == size:
+            return links
+        step, size = step + 1, left
+
+
+def _least_reaching(links: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """The least label among a page and all pages that lead to it: (node, label)."""
+    step = 0
+    while True:
+        labels = materialize(labels, f"{folder}/{step}")
+        ahead = links.join(labels.select(F.col("node").alias("src"), "label"), "src").select(F.col("dst").alias("node"), "label")
+        lower = ahead.groupBy("node").agg(F.min("label").alias("lower"))
+        moved = labels.join(lower, "node", "left").withColumn("moves", F.coalesce(F.col("lower") < F.col("label"), F.lit(False)))
+        moved = materialize(moved, f"{folder}/{step}-moved")
+        if moved.filter("moves").isEmpty():
+            return labels
+        labels, step = moved.select("node", F.when(F.col("moves"), F.col("lower")).otherwise(F.col("label")).alias("label")), step + 1
+
+
+def mutual_groups(edges: DataFrame) -> DataFrame:
+    """Groups of pages that can all be reached from each other: (node, group_id, pages).
+
+    Pages without links in or out are groups of their own and are trimmed away.  Then
+    every page takes the least name that leads to it, and the pages of one name that
+    also lead back to it are its group; what is left is searched again.
+    """
+    folder = run_dir(edges.sparkSession, "mutual_groups")
+    known = materialize(distinct_edges(edges), f"{folder}/links")
+    nodes = known.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    links, groups, turn = known.filter("src != dst"), [], 0
+    while True:
+        links = _trimmed(links, f"{folder}/{turn}/trimmed")
+        if links.isEmpty():
+            break
+        names = links.select(F.col("src").alias("node")).distinct()
+        led = _least_reaching(links, names.withColumn("label", F.col("node")), f"{folder}/{turn}/ahead")
+        ends = [led.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")) for end in ("src", "dst")]
+        inside = materialize(
+            links.join(ends[0], "src").join(ends[1], "dst").filter("src_label = dst_label").select("src", "dst", F.col("src_label").alias("label")),
+            f"{folder}/{turn}/inside",
+        )
+        # Back from the page that gave its name, along links between pages of that name.
+        found, step = led.filter("node = label"), 0
+        while True:
+            last = materialize(found, f"{folder}/{turn}/group/step={step}")
+            group = edges.sparkSession.read.schema(last.schema).parquet(f"{folder}/{turn}/group")
+            if last.isEmpty():
+                break
+            back = inside.join(last.select(F.col("node").alias("dst")), "dst", "left_semi").select(F.col("src").alias("node"), "label").distinct()
+            found, step = back.join(group, "node", "left_anti"), step + 1
+        groups.append(group)
+        rest = [F.col("node").alias(end) for end in ("src", "dst")]
+        links = links.join(group.select(rest[0]), "src", "left_anti").join(group.select(rest[1]), "dst", "left_anti")
+        turn += 1
+    placed = nodes.withColumn("group_id", F.col("node"))
+    if groups:
+        named = reduce(DataFrame.unionByName, groups)
+        placed = nodes.join(named, "node", "left").select("node", F.coalesce("label", "node").alias("group_id"))
+    sizes = placed.groupBy("group_id").agg(F.count(F.lit(1)).alias("pages"))
+    return placed.join(sizes, "group_id").select("node", "group_id", "pages")
+
+
 @dataclass
 class PageRankResult:
     """Final ranks and the number of rounds performed."""

@@ -70,6 +70,16 @@ def pagerank_until_stable(
     return run.ranks.withColumn("rounds", F.lit(run.rounds).cast("int"))
 
 
+def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly the pages around each page are linked: (node, neighbours, triangles, clustering)."""
+    return graph.triangles(links(spark, data_dir))
+
+
+def linked_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of pages with a way from every page to every other and back: (node, group_id, pages)."""
+    return graph.mutual_groups(links(spark, data_dir))
+
+
 # Reference SQL (DuckDB).  A comma split; lines with fewer than two fields drop.
 EDGES_CTE = """
 WITH parts AS (SELECT string_split(value, ',') AS p FROM link_lines),
@@ -133,3 +143,14 @@ SELECT node, rank, position::INTEGER AS position FROM (
   FROM ({PAGERANK_10_ROUNDS_SQL}))
 WHERE position <= 20
 """
+
+TRIANGLES_SQL = EDGES_CTE + """
+, nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges),
+n AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+d AS (SELECT a AS node, count(*) AS neighbours FROM n GROUP BY a),
+t AS (SELECT x.a AS node, count(*) AS triangles FROM n x JOIN n y ON x.a = y.a AND x.b < y.b
+      JOIN n z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT node, coalesce(neighbours, 0) AS neighbours, coalesce(triangles, 0) AS triangles,
+  CASE WHEN neighbours > 1 THEN 2 * coalesce(triangles, 0) / (neighbours * (neighbours - 1)) END AS clustering
+FROM nodes LEFT JOIN d USING (node) LEFT JOIN t USING (node)
+"""
