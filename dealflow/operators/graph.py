@@ -147,13 +147,12 @@ def _least_reaching(links: DataFrame, labels: DataFrame, folder: str) -> DataFra
     """The least label among a page and all pages that lead to it: (node, label)."""
     step = 0
     while True:
-        labels = materialize(labels, f"{folder}/{step}")
         ahead = links.join(labels.select(F.col("node").alias("src"), "label"), "src").select(F.col("dst").alias("node"), "label")
         lower = ahead.groupBy("node").agg(F.min("label").alias("lower"))
         moved = labels.join(lower, "node", "left").withColumn("moves", F.coalesce(F.col("lower") < F.col("label"), F.lit(False)))
-        moved = materialize(moved, f"{folder}/{step}-moved")
+        moved = materialize(moved, f"{folder}/{step}")
         if moved.filter("moves").isEmpty():
-            return labels
+            return moved.select("node", "label")
         labels, step = moved.select("node", F.when(F.col("moves"), F.col("lower")).otherwise(F.col("label")).alias("label")), step + 1
 
 

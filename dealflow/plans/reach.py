@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dealflow.session import read_table, run_dir
 
 WAYS = {"by_country": "deal_country_id", "by_category": "category", "by_month": "purchase_month"}
-# Sketches of 2**14 registers err by under 1% in most cases.
-SKETCH_BITS = 14
+# The standard error of sketches with 2**12 registers is 1.6%.
+SKETCH_BITS = 12
 
 
 def store_days(purchases: DataFrame, deals: DataFrame, folder: str) -> None:
