@@ -172,9 +172,9 @@ def mixed_documents(documents: DataFrame, weigh: Callable[[Sequence[str | None]]
     taken as planned for it, also where rows are equal.
     """
     rows = materialize(
-        documents.select(F.struct("*").alias("row"), "doc_id", "source", "text").withColumn("row_key", F.monotonically_increasing_id()),
+        documents.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")),
         f"{run_dir(documents.sparkSession, 'mixture')}/rows",
-    )
+    ).select("row_key", "row", "row.doc_id", "row.source", "row.text")
     parts = F.struct("size", "rounds", "run_start", "run_end", "run_wrap").alias("plan")
     plan = mix_sources(rows, weigh, seed=seed, keep=["row_key"], **options).where("taken > 0").select("row_key", parts)
     pieces = F.flatten(
