@@ -32,8 +32,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents as ``row``, with a ``doc_id`` of their own for each row, also where ids are null or repeated."""
-    rows = docs.select(F.struct("*").alias("row"), "text").withColumn("doc_id", F.monotonically_increasing_id())
-    return materialize(rows, f"{run_dir(spark, 'keyed')}/rows")
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row"))
+    return materialize(rows, f"{run_dir(spark, 'keyed')}/rows").withColumn("text", F.col("row.text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
