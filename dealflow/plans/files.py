@@ -1,7 +1,7 @@
 """Jobs over delimited text files and catalog tables.
 
 ``delimited_sql_join`` loads two comma-separated files (members' weights and
-ages) as named tables and joins them with SQL; the other functions stage
+ages) as named tables and joins them; the other functions stage
 results as warehouse text and load them into tables.
 """
 
@@ -13,8 +13,6 @@ from dealflow.sources import tables
 from dealflow.sources.files import read_delimited, split_lines
 from dealflow.session import read_table
 
-JOIN_SQL = "SELECT w.name, w.weight, a.age FROM weight w JOIN age a ON w.name = a.name"
-
 
 def join_named_tables(spark: SparkSession, weight: DataFrame, age: DataFrame, show: int = 20) -> DataFrame:
     """Register (name, weight) and (name, age) as the tables ``weight`` and
@@ -23,7 +21,7 @@ def join_named_tables(spark: SparkSession, weight: DataFrame, age: DataFrame, sh
     age.createOrReplaceTempView("age")
     spark.sql("SELECT name, weight FROM weight").show(show, truncate=False)
     spark.sql("SELECT name, age FROM age").show(show, truncate=False)
-    return spark.sql(JOIN_SQL)
+    return spark.table("weight").join(spark.table("age"), "name")
 
 
 def delimited_file_join(spark: SparkSession, weight_path: str, age_path: str) -> DataFrame:
