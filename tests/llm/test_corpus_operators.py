@@ -245,7 +245,7 @@ def test_licenses_by_sentence_order(spark):
 
 def test_every_license_rule_fires_on_its_own_sentences(spark):
     known = dict(SENTENCES)
-    texts = [(i, " ".join(known[name].rstrip(":") + "." for name in names)) for i, (_, names) in enumerate(RULES)]
+    texts = [(i, " ".join(known[name].replace("...", "Jo Example").rstrip(":") + "." for name in names)) for i, (_, names) in enumerate(RULES)]
     got = find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
     assert [(row.licenses, row.unexplained) for row in got] == [([name], []) for name, _ in RULES]
 
@@ -255,6 +255,7 @@ def test_license_files_with_wrapped_sentences_after_a_copyright_line(spark):
     # The holder is made up for the test.
     head = "Copyright (c) 2020 Jo Example\n\n"
     mit = f"MIT License\n\n{head}{textwrap.fill(known['mit-grant'], 78)}\n\n{textwrap.fill(known['mit-notice'], 78)}.\n"
+    known["bsd-endorse"] = "Neither the name of Example Works, Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"
     conditions = [textwrap.fill(f"{i}. {known[name]}.", 78) for i, name in enumerate(("bsd-source", "bsd-binary", "bsd-endorse"), 1)]
     bsd = "\n\n".join([head + textwrap.fill(known["bsd-grant"], 78), *conditions])
     texts = [mit, bsd, f"Licensed under CC BY 4.0\n{mit}"]
@@ -262,6 +263,27 @@ def test_license_files_with_wrapped_sentences_after_a_copyright_line(spark):
     assert [row.licenses for row in got] == [["MIT"], ["BSD-3-Clause"], ["CC-BY-4.0", "MIT"]]
 
 
+def test_usual_license_notices(spark):
+    gpl = """This library is free software; you can redistribute it and/or
+    modify it under the terms of the GNU General Public License
+    as published by the Free Software Foundation; either version 2
+    of the License, or (at your option) any later version."""
+    notices = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "## License\nThis project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+        gpl: ["GPL-2.0-or-later"],
+        "// SPDX-License-Identifier: Apache-2.0\nint main() {}": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Distributed under the terms of the GNU GPL v3 or later": ["GPL-3.0-or-later"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n" + gpl.replace("version 2", "version 3"): ["GPL-3.0"],
+        "The bridge was released under the mitigation plan.": [],
+        "Tickets are available under the counter. GNU": [],
+    }
+    got = find_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.licenses for row in got] == list(notices.values())
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     start = dt.datetime(2024, 1, 1, 10, 30)
 
