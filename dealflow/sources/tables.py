@@ -22,7 +22,7 @@ from dealflow.session import run_dir
 from dealflow.sources.files import read_lines, write_lines
 
 
-def _quote(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -43,8 +43,8 @@ def publish(df: DataFrame, table: str) -> DataFrame:
     db, _, name = table.rpartition(".")
     staging = f"{db + '.' if db else ''}{name}_new_{uuid.uuid4().hex[:8]}"
     df.write.format("parquet").option("path", new_location(spark, table)).saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(table)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
+    spark.sql(f"ALTER TABLE {quoted(staging)} RENAME TO {quoted(table)}")
     return spark.table(table)
 
 
@@ -86,7 +86,7 @@ def append(df: DataFrame, table: str) -> None:
 def point_to(spark: SparkSession, table: str, folder: str, schema: T.StructType) -> None:
     """Make ``table`` show the Parquet files of ``folder``, creating it if missing."""
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION '{folder}'")
     else:
         spark.catalog.createTable(table, path=folder, schema=schema, source="parquet")
     spark.catalog.refreshTable(table)
@@ -102,7 +102,7 @@ def append_once(df: DataFrame, table: str, staging: str) -> None:
     must lie in the table's file system.
     """
     spark = df.sparkSession
-    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()}
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").collect()}
     if details["Provider"].lower() != "parquet" or "# Partition Information" in details:
         raise ValueError(f"{table} is not an unpartitioned Parquet table")
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -153,5 +153,5 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     ``SHOW TABLES`` also lists the session's temporary views, which belong to
     no database; they are left out.
     """
-    listed = spark.sql(f"SHOW TABLES IN {_quote(database)}")
+    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}")
     return listed.filter(F.lower("namespace") == database.lower())
