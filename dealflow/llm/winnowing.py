@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.session import materialize, run_dir
 
 PASSAGE_WORDS = 10
 GRAM_WORDS = 5
+# What tells texts apart; rows that repeat both are one.
+KEYS = ["id_key", "text_key"]
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII letters and digits and everything outside ASCII make up words.
@@ -67,8 +69,17 @@ def fingerprints(folded_words: Column, size: int, window: int) -> Column:
     )
 
 
-def _places(count: Column) -> Column:
-    return F.when(count > 0, F.sequence(F.lit(1), F.greatest(count, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+def _runs(words: Column, starts: Column, length: int) -> Column:
+    """Runs of ``length`` words from the given places (from 0): start, length and the words, joined by blanks."""
+    return F.transform(
+        starts,
+        lambda at: F.struct(at.alias("start"), F.lit(length).alias("length"), F.array_join(F.slice(words, at + 1, F.lit(length)), " ").alias("passage")),
+    )
+
+
+def _all_starts(words: Column, length: int) -> Column:
+    last = F.size(words) - length
+    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
 
 
 def _keys(documents: DataFrame) -> DataFrame:
@@ -93,60 +104,22 @@ def _printed(documents: DataFrame, size: int, window: int) -> DataFrame:
     )
 
 
-def _aligned(
-    documents: DataFrame, printed: DataFrame, items: DataFrame, size: int, window: int, folder: str
-) -> DataFrame:
-    """Places where documents and items share a fingerprint: id_key, text_key, item, from (the
-    document's word, from 0, that stands against the item's first) and the words from there."""
-    folded = F.transform("words", _folded)
-    prints = materialize(items.select("item", F.explode(fingerprints(folded, size, window)).alias("print")), f"{folder}/prints")
-    met = materialize(
-        printed.select("id_key", "text_key", F.explode("prints").alias("print"))
-        .join(prints.select("print").distinct(), "print", "left_semi")
-        .groupBy("id_key", "text_key")
-        .agg(F.collect_set("print").alias("prints")),
-        f"{folder}/met",
-    )
-    grams = items.select("item", F.size("words").alias("length"), F.posexplode(_grams(folded, size)).alias("place", "print"))
-    at_item = grams.join(prints, ["item", "print"], "left_semi")
-    found = documents.join(met, ["id_key", "text_key"]).select("id_key", "text_key", "prints", passage_words("text").alias("words"))
-    places = _with(
-        F.col("words"),
-        lambda words: F.filter(
-            F.transform(_grams(F.transform(words, _folded), size), lambda gram, i: F.struct(gram.alias("print"), i.alias("at"))),
-            lambda x: F.array_contains("prints", x["print"]),
-        ),
-    )
-    first = F.col("hit.at") - F.col("place")
-    return (
-        found.select("id_key", "text_key", "words", F.explode(places).alias("hit"))
-        .join(at_item, F.col("hit.print") == F.col("print"))
-        .select(
-            "id_key",
-            "text_key",
-            "item",
-            first.alias("from"),
-            F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("length") + F.least(first, F.lit(0))).alias("span"),
-        )
-        .distinct()
-    )
+def _around_hits(found: DataFrame, prints: DataFrame, size: int, length: int) -> DataFrame:
+    """Runs of ``length`` words that hold a run of ``size`` words whose hash is among the prints."""
+    grams = found.select(*KEYS, F.posexplode(_grams(F.transform("words", _folded), size)).alias("at", "print"))
+    hits = grams.join(prints, "print", "left_semi").groupBy(KEYS).agg(F.collect_list("at").alias("hits"))
+    last = F.size("words") - length
+    reached = F.flatten(F.transform("hits", lambda at: F.sequence(at - (length - size), at)))
+    starts = F.filter(F.array_distinct(reached), lambda at: (at >= 0) & (at <= last))
+    return found.join(hits, KEYS).select(*KEYS, F.inline(_runs(F.col("words"), starts, length)))
 
 
-def _covered(window: int) -> Column:
-    """Words of the document, from 0, inside runs of ``window`` equal words of span and item."""
-    skipped = F.greatest(-F.col("from"), F.lit(0))
-    equal = F.array_join(
-        F.zip_with(
-            "span", F.slice("words", skipped + 1, F.greatest(F.size("span"), F.lit(0))), lambda a, b: F.when(a == b, "1").otherwise("0")
-        ),
-        "",
-    )
-    starts = _with(
-        equal,
-        lambda bits: F.filter(_places(F.length(bits) - window + 1), lambda i: F.substring(bits, i, F.lit(window)) == "1" * window),
-    )
-    reached = F.flatten(F.transform(starts, lambda i: F.sequence(i, i + window - 1)))
-    return F.transform(F.array_distinct(reached), lambda i: i - 1 + F.greatest("from", F.lit(0)))
+def _words_covered(passages: DataFrame) -> DataFrame:
+    """Words of each text inside its passages (start, length), each word counted once."""
+    in_order = Window.partitionBy(KEYS).orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("start") + F.col("length")
+    new = F.greatest(end - F.greatest("start", F.coalesce(F.max(end).over(in_order), F.lit(0))), F.lit(0))
+    return passages.select(*KEYS, new.alias("new")).groupBy(KEYS).agg(F.sum("new").alias("n_hit"))
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
@@ -163,31 +136,52 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, passage: int =
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), passage_words("text").alias("words"))
         .where(F.size("words") > 0)
         .groupBy("words")
-        .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("item", F.monotonically_increasing_id()),
+        .agg(F.collect_set("item_id").alias("item_ids")),
         f"{folder}/items",
     )
+    size = min(GRAM_WORDS, passage)
+    window = passage - size + 1
+    folded = F.transform("words", _folded)
+    whole = items.where(F.size("words") >= passage)
+    prints = materialize(whole.select(F.explode(fingerprints(folded, size, window)).alias("print")).distinct(), f"{folder}/prints")
     texts = _keys(documents)
-    length = F.least(F.size("words"), F.lit(passage))
-    counted, hits = None, None
-    windows = [row[0] for row in items.select(length).distinct().collect()]
-    for window in sorted({*windows, passage}, reverse=True):
-        size = min(GRAM_WORDS, window) if window == passage else window
-        printed = materialize(_printed(texts, size, window - size + 1), f"{folder}/{window}/printed")
-        counted = counted or printed.select("doc_id", "id_key", "text_key", "n_words")
-        own = items.where(length == window)
-        spans = _aligned(texts, printed, own, size, window - size + 1, f"{folder}/{window}")
-        part = spans.join(own, "item").select("id_key", "text_key", "item_ids", _covered(window).alias("covered")).where(F.size("covered") > 0)
-        hits = part if hits is None else hits.unionByName(part)
-    hits = materialize(hits, f"{folder}/hits")
-    keys = ["id_key", "text_key"]
-    words = hits.select(*keys, F.explode("covered").alias("word")).distinct().groupBy(keys).agg(F.count("*").alias("n_hit"))
-    met = hits.select(*keys, F.explode("item_ids").alias("item_id")).groupBy(keys).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    found = materialize(words.join(met, keys, "left"), f"{folder}/found")
-    return counted.join(found, keys, "left").select(
+    printed = materialize(_printed(texts, size, window), f"{folder}/printed")
+    met = printed.select(*KEYS, F.explode("prints").alias("print")).join(prints, "print", "left_semi").select(KEYS)
+
+    # Short items are passages as they are; one more reading of the texts finds those of all lengths.
+    short = items.where(F.size("words") < passage)
+    lengths = sorted(row[0] for row in short.select(F.size("words")).distinct().collect())
+    if lengths:
+        hashes = short.select(F.xxhash64(F.array_join(folded, " ")).alias("print")).distinct()
+        runs = _with(
+            F.array_remove(F.split(_folded("text"), _BETWEEN_WORDS), ""),
+            lambda words: F.array_distinct(
+                F.flatten(F.array(*[F.transform(_runs(words, _all_starts(words, n), n), lambda run: F.xxhash64(run["passage"])) for n in lengths]))
+            ),
+        )
+        met = met.union(texts.select(*KEYS, F.explode(runs).alias("print")).join(hashes, "print", "left_semi").select(KEYS))
+
+    found = materialize(
+        texts.join(met.distinct(), KEYS, "left_semi").select(*KEYS, passage_words("text").alias("words")).dropDuplicates(KEYS),
+        f"{folder}/found",
+    )
+    words = F.col("words")
+    parts = [whole.select("item_ids", F.inline(_runs(words, _all_starts(words, passage), passage)))]
+    parts.append(short.select("item_ids", F.lit(0).alias("start"), F.size("words").alias("length"), F.array_join("words", " ").alias("passage")))
+    known = materialize(
+        parts[0].unionByName(parts[1]).select("passage", F.explode_outer("item_ids").alias("item_id")).distinct(), f"{folder}/known"
+    )
+    runs = _around_hits(found, prints, size, passage)
+    for n in lengths:
+        runs = runs.unionByName(found.select(*KEYS, F.inline(_runs(words, _all_starts(words, n), n))))
+    passages = materialize(runs.join(known, "passage", "left_semi"), f"{folder}/passages")
+    shared = passages.select(*KEYS, "passage").distinct().join(known, "passage")
+    met_items = shared.groupBy(KEYS).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    overlap = materialize(_words_covered(passages).join(met_items, KEYS), f"{folder}/overlap")
+    return printed.select("doc_id", *KEYS, "n_words").join(overlap, KEYS, "left").select(
         "doc_id",
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )

@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
@@ -106,6 +107,15 @@ def test_benchmark_overlap_equals_window_search(spark):
     assert none.agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_benchmark_overlap_of_repetitive_texts_takes_no_pairs_of_places(spark):
+    docs = spark.createDataFrame([(1, "la " * 20_000), (2, "da di " * 10_000), (3, "la " * 9), (4, "so " + "la " * 10)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "la " * 2_000), (2, "di da " * 1_000), (3, "so la")], "item_id long, text string")
+    started = time.monotonic()
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_overlap(docs, items).collect()}
+    assert got == {1: (20_000, 20_000, ["1"]), 2: (20_000, 20_000, ["2"]), 3: (9, 0, []), 4: (11, 11, ["1", "3"])}
+    assert time.monotonic() - started < 90
+
+
 def test_site_lines_go_where_a_site_repeats_them(spark):
     rows = [(i, f"Menu \n\nstory {i}\nMenu", "en", "big", 1) for i in range(20)]
     rows += [(i, f"menu\nrare\nstory {i}", "en", "big", 1) for i in range(20, 22)]
