@@ -161,8 +161,10 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, passage: int =
         )
         met = met.union(texts.select(*KEYS, F.explode(runs).alias("print")).join(hashes, "print", "left_semi").select(KEYS))
 
+    # Once written, the keys have a measured size, and the texts need no shuffle where it is small.
+    met = materialize(met.distinct(), f"{folder}/met")
     found = materialize(
-        texts.join(met.distinct(), KEYS, "left_semi").select(*KEYS, passage_words("text").alias("words")).dropDuplicates(KEYS),
+        texts.join(met, KEYS, "left_semi").select(*KEYS, passage_words("text").alias("words")).dropDuplicates(KEYS),
         f"{folder}/found",
     )
     words = F.col("words")
