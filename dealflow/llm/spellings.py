@@ -124,8 +124,9 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
         keys = dealt.mapInArrow(lambda batches: _keyed(batches, frequencies, pivots), "word string, n long, part string")
         return keys.select("part", F.col("word").alias(name), F.col("n").alias(f"{name}_n"))
 
+    # Spark judges the keys by the far smaller file of words, so it would hold them all in memory: merge instead.
     found = materialize(
-        keyed(True, "a").join(keyed(False, "b"), "part").where("a != b AND levenshtein(a, b, 1) = 1").drop("part").distinct(),
+        keyed(True, "a").hint("merge").join(keyed(False, "b"), "part").where("a != b AND levenshtein(a, b, 1) = 1").drop("part").distinct(),
         f"{folder}/near",
     )
     turned = found.select(F.col("b").alias("a"), F.col("b_n").alias("a_n"), F.col("a").alias("b"), F.col("a_n").alias("b_n"))
@@ -139,7 +140,7 @@ def _roots(forms: DataFrame, folder: str) -> DataFrame:
     while True:
         step += 1
         onward = heads.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = materialize(heads.join(onward, "root", "left").select("word", "root", "next"), f"{folder}/{step}")
+        moved = materialize(heads.join(onward.hint("merge"), "root", "left").select("word", "root", "next"), f"{folder}/{step}")
         if moved.where("next IS NOT NULL").isEmpty():
             return heads
         heads = moved.select("word", F.coalesce("next", "root").alias("root"))
@@ -169,7 +170,7 @@ def spelling_variants(documents: DataFrame, least_length: int = 6, least_count:
     )
     usual = F.col("form_n") >= ratio * F.col("n")
     placed = materialize(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word",
             F.when(usual, F.col("form")).alias("form"),
             "n",
@@ -179,6 +180,6 @@ def spelling_variants(documents: DataFrame, least_length: int = 6, least_count:
         f"{folder}/placed",
     )
     roots = _roots(placed.where("form IS NOT NULL"), f"{folder}/roots")
-    return placed.join(roots, "word", "left").select(
+    return placed.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

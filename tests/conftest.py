@@ -58,3 +58,11 @@ def spark(scratch) -> SparkSession:
 @pytest.fixture()
 def tmp_folder(scratch) -> str:
     return tempfile.mkdtemp(prefix="case-", dir=scratch)
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Any table that a join sends whole to every task fails the query."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")

@@ -74,3 +74,9 @@ def test_forms_lead_to_the_last_one(spark):
 
 def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_keys_of_words_are_not_broadcast(spark, no_broadcasts):
+    texts = ["kitchen kitchen kitchen kitchen kitchen kitchn"]
+    found = spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string"), 6, 1, 5)
+    assert {tuple(row) for row in found.collect()} == expected(texts, 6, 1, 5)
