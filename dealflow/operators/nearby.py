@@ -69,37 +69,40 @@ def nearest_overlapping(points: DataFrame, k: int) -> DataFrame:
     within an edge.  Points with fewer than k neighbours so near search again in
     cells eight times as wide.  Where many points share one spot, each first
     meets only a few of them: k neighbours at no distance cannot be bettered.
+
+    Files of points are much smaller than their rows in memory, and points with their
+    cells more so, so joins are merged: Spark would broadcast them by file size.
     """
     folder = run_dir(points.sparkSession, "nearby")
     points = materialize(points.select("id", "lat", "lon", "starts", "ends").dropna(), f"{folder}/points")
     levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
     placed = points.withColumn("level", levels).withColumn("cell", _cells(F.col("level")))
     crowds = placed.groupBy("level", "cell").count()
-    start = placed.join(crowds.where(F.col("count") <= CROWD), ["level", "cell"]).groupBy("id").agg(F.min("level").alias("level"))
+    start = placed.join(crowds.where(F.col("count") <= CROWD).hint("merge"), ["level", "cell"]).groupBy("id").agg(F.min("level").alias("level"))
     other = F.struct("id", "lat", "lon", "starts", "ends").alias("other")
     targets = materialize(placed.select("level", "cell", other), f"{folder}/targets")
     order = [F.col("distance_km"), F.col("neighbour_id")]
 
     spots = points.groupBy("lat", "lon").count().where(F.col("count") > CROWD)
     share = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / CROWD))
-    crowded = points.join(spots, ["lat", "lon"]).withColumn("share", share).drop("count").withColumn("level", F.lit(LEVELS))
-    met = crowded.join(crowded.select("lat", "lon", "share", other), ["lat", "lon", "share"])
+    crowded = points.join(spots.hint("merge"), ["lat", "lon"]).withColumn("share", share).drop("count").withColumn("level", F.lit(LEVELS))
+    met = crowded.join(crowded.select("lat", "lon", "share", other).hint("merge"), ["lat", "lon", "share"])
     results = [materialize(top_k_per_group(_neighbours(met), ["id"], order, k), f"{folder}/spots")]
     done = _complete(results[0], k, F.lit(True))
-    results[0] = results[0].join(done, "id", "left_semi")
+    results[0] = results[0].join(done.hint("merge"), "id", "left_semi")
 
-    searching = points.join(start, "id", "left").fillna(LEVELS - 1, "level").join(done, "id", "left_anti")
+    searching = points.join(start.hint("merge"), "id", "left").fillna(LEVELS - 1, "level").join(done.hint("merge"), "id", "left_anti")
     for step in range(LEVELS):
         searching = materialize(searching, f"{folder}/{step}/searching")
         if searching.isEmpty():
             break
         asked = searching.withColumn("cell", F.explode(_cells(F.col("level"), around=True)))
         found = materialize(
-            top_k_per_group(_neighbours(asked.join(targets, ["level", "cell"])), ["id"], order, k), f"{folder}/{step}/found"
+            top_k_per_group(_neighbours(asked.join(targets.hint("merge"), ["level", "cell"])), ["id"], order, k), f"{folder}/{step}/found"
         )
         # The straight line between two points is shorter than the way over the globe.
         near = (F.col("distance_km") <= 0.999 * EARTH_KM * _edge(F.col("level"))) | (F.col("level") == 0)
         done = _complete(found, k, near).unionByName(searching.where("level = 0").select("id")).distinct()
-        results.append(found.join(done, "id", "left_semi"))
-        searching = searching.join(done, "id", "left_anti").withColumn("level", F.col("level") - 1)
+        results.append(found.join(done.hint("merge"), "id", "left_semi"))
+        searching = searching.join(done.hint("merge"), "id", "left_anti").withColumn("level", F.col("level") - 1)
     return reduce(DataFrame.unionByName, results).select("id", "rank", "neighbour_id", "distance_km")

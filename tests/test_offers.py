@@ -57,6 +57,12 @@ def check_nearest(found, points, k):
     assert not got
 
 
+def test_near_points_are_not_broadcast(spark, no_broadcasts):
+    points = {i: (i % 9, i % 7 * 3.0, "a", "b") for i in range(100)}
+    rows = [(i, float(lat), lon, start, end) for i, (lat, lon, start, end) in points.items()]
+    check_nearest(nearest_overlapping(spark.createDataFrame(rows, "id long, lat double, lon double, starts string, ends string"), 3), points, 3)
+
+
 def test_nearest_on_the_globe(spark):
     rng = random.Random(9)
     places = [(0.0, 180.0), (0.0, -180.0), (0.1, -179.9), (89.9, 10.0), (89.9, -170.0), (-90.0, 0.0)]
