@@ -130,6 +130,16 @@ def test_joined_sample_error_equals_pair_join(spark, ratings):
     assert got == pytest.approx(want, rel=1e-9)
 
 
+def test_few_ratings_take_few_blocks(spark, ratings):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        model = rec.fit(ratings, rec.Setting(2, 0.1, 1))
+        assert model.userFactors.rdd.getNumPartitions() <= 12
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_zero_rated_user_scores_zero(spark, ratings):
     model = rec.fit(ratings, rec.Setting(rank=4, reg_param=0.1, max_iter=3), seed=1)
     zero_users = ratings.groupBy("user_id").agg(F.max("rating").alias("m")).filter("m = 0").select("user_id")
