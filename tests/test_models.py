@@ -140,6 +140,10 @@ def test_few_ratings_take_few_blocks(spark, ratings):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_shuffle_files_are_released_every_other_pass():
+    assert rec.estimator(rec.GRID[0]).getCheckpointInterval() == 2
+
+
 def test_zero_rated_user_scores_zero(spark, ratings):
     model = rec.fit(ratings, rec.Setting(rank=4, reg_param=0.1, max_iter=3), seed=1)
     zero_users = ratings.groupBy("user_id").agg(F.max("rating").alias("m")).filter("m = 0").select("user_id")
