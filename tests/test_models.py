@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,30 @@ def test_top_k_matches_brute_force_with_ties(spark):
     assert [x for x, _ in by_user[99]] == [100, 101, 102, 103, 104]
 
 
+def test_top_k_leaves_out_items_too_short_to_matter(spark):
+    rng = np.random.default_rng(5)
+    lengths = np.where(np.arange(3000) < 40, 10.0, 0.1)
+    i = {iid: v / np.linalg.norm(v) * n for iid, v, n in zip(range(3000), rng.normal(size=(3000, 3)), rng.permutation(lengths))}
+    u = {uid: rng.normal(size=3) for uid in range(50)} | {50: np.zeros(3), 51: np.zeros(3)}
+    users, items = (
+        spark.createDataFrame([(k, v.tolist()) for k, v in side.items()], "id bigint, features array<double>") for side in (u, i)
+    )
+    got = factors.top_k_scores(users, items, 3, block_size=20).orderBy("user_id", "rank").collect()
+    want = brute_top_k(u, i, 3)
+    assert [(r["user_id"], r["item_id"]) for r in got] == [(uid, iid) for uid in u for iid, _ in want[uid]]
+    # A block of short items holds nothing for a user with better scores, and is not searched for them.
+    block = pa.RecordBatch.from_pydict(
+        {"ids": [[1, 2]], "vectors": [[1.0, 0.0, 0.0, 0.0]], "least": [[5.0, 0.0]], "items": [[7, 8, 9]], "item_vectors": [[0.5, 0.0, 0.2, 0.0, 0.1, 0.0]]}
+    )
+    found = [batch.to_pydict() for batch in factors._searcher(2)([block])]
+    assert found == [{"user_id": [2, 2], "item_id": [7, 8], "score": [0.0, 0.0]}]
+
+
+def test_top_k_without_items_is_empty(spark):
+    users = spark.createDataFrame([(1, [1.0, 2.0])], "id bigint, features array<double>")
+    assert factors.top_k_scores(users, users.limit(0), 5).collect() == []
+
+
 def test_all_scores_block_product(spark):
     users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.5, -1.0])], "id bigint, features array<double>")
     items = spark.createDataFrame([(10, [3.0, 1.0]), (11, [0.0, 1.0]), (12, [1.0, 1.0])], "id bigint, features array<double>")
