@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from dealflow.functions.coords import coordinates
 from dealflow.functions.ratings import is_positive
 from dealflow.operators.nearby import nearest_overlapping
-from dealflow.operators.ranges import in_ranges, utc_seconds
-from dealflow.operators.relational import top_k_per_group
+from dealflow.operators.ranges import members_in_ranges, utc_seconds
 from dealflow.operators.similar import most_similar
-from dealflow.session import materialize, read_table, run_dir
+from dealflow.session import read_table
 
 
 def similar_deals(spark: SparkSession, data_dir: str, k: int = 5, busy_from: int = 200) -> DataFrame:
@@ -46,8 +45,8 @@ def deal_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = (
         read_table(spark, data_dir, "deals")
         .select(
-            F.col("id").alias("offer_id"),
-            "city_id",
+            F.col("id").cast("long").alias("item"),
+            F.col("city_id").cast("long").alias("place"),
             utc_seconds("offer_starts_at").alias("starts"),
             utc_seconds("offer_ends_at").alias("ends"),
         )
@@ -56,30 +55,21 @@ def deal_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = (
         read_table(spark, data_dir, "purchases")
         .where(is_positive(F.col("aasm_state")))
-        .select("city_id", "deal_id", "person_id", utc_seconds("purchase_time").alias("at"))
-        .dropna()
-    )
-    bought = materialize(
-        in_ranges(offers, sales, "city_id", ["deal_id", "person_id"]).select("offer_id", "deal_id", "person_id"),
-        f"{run_dir(spark, 'market_share')}/bought",
-    )
-    people = bought.select("offer_id", "person_id").distinct().groupBy("offer_id").agg(F.count("*").alias("city_buyers"))
-    by_deal = bought.groupBy("offer_id", "deal_id").agg(F.count("*").alias("buyers"))
-    own = by_deal.where("offer_id = deal_id").select("offer_id", F.col("buyers").alias("own_buyers"))
-    rivals = top_k_per_group(by_deal.where("offer_id != deal_id"), ["offer_id"], [F.desc("buyers"), F.col("deal_id")], 1)
-    return (
-        offers.select("offer_id")
-        .join(people, "offer_id", "left")
-        .join(own, "offer_id", "left")
-        .join(rivals, "offer_id", "left")
         .select(
-            F.col("offer_id").alias("deal_id"),
-            F.coalesce("city_buyers", F.lit(0)).alias("city_buyers"),
-            F.coalesce("own_buyers", F.lit(0)).alias("own_buyers"),
-            F.when(F.col("city_buyers") > 0, F.coalesce("own_buyers", F.lit(0)) / F.col("city_buyers")).alias("share"),
-            F.col("deal_id").alias("rival_id"),
-            F.coalesce("buyers", F.lit(0)).alias("rival_buyers"),
+            F.col("deal_id").cast("long").alias("item"),
+            F.col("person_id").cast("long").alias("member"),
+            F.col("city_id").cast("long").alias("place"),
+            utc_seconds("purchase_time").alias("at"),
         )
+        .dropna()
+    )
+    return offers.join(members_in_ranges(offers, sales), offers.columns, "left").select(
+        F.col("item").alias("deal_id"),
+        F.coalesce("members", F.lit(0)).alias("city_buyers"),
+        F.coalesce("own", F.lit(0)).alias("own_buyers"),
+        (F.col("own") / F.col("members")).alias("share"),
+        F.col("rival").alias("rival_id"),
+        F.coalesce("rival_members", F.lit(0)).alias("rival_buyers"),
     )
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from dealflow.operators import ranges
 from dealflow.operators.nearby import nearest_overlapping
-from dealflow.operators.ranges import in_ranges, utc_seconds
+from dealflow.operators.ranges import in_ranges, members_in_ranges, utc_seconds
 from dealflow.operators.similar import most_similar
 from dealflow.plans import offers
 from tests.oracle import compare, duck
@@ -110,3 +112,24 @@ def test_times_in_both_forms(spark):
     texts = ["1970-01-02 00:00:01", "1970-01-02T00:00:01Z", "1970-01-02", "1970-13-02 00:00:00", "1970-01-02 24:00:00", None, ""]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_seconds("t").alias("s")).collect()
     assert [r.s for r in rows] == [86_401, 86_401, None, None, None, None, None]
+
+
+def test_members_in_ranges_of_any_length(spark, monkeypatch):
+    # Places are split by item, as large ones are.
+    monkeypatch.setattr(ranges, "PLACE_EVENTS", 100)
+    draw, day = random.Random(4), 86_400
+    events = [(draw.randrange(12), draw.randrange(25), draw.randrange(2), draw.randrange(900 * day)) for _ in range(600)]
+    asked = [(item, item % 2, start := draw.randrange(800 * day), start + draw.choice([0, 5, 32, 33, 128, 600]) * day) for item in range(40)]
+    want = set()
+    for item, place, starts, ends in asked:
+        inside = {(what, who) for what, who, where, at in events if where == place and starts <= at <= ends}
+        counts = Counter(what for what, _ in inside)
+        own = counts.pop(item, 0)
+        rival = min(counts, key=lambda what: (-counts[what], what), default=None)
+        if inside:
+            want.add((item, place, starts, ends, len({who for _, who in inside}), own, rival, counts.get(rival, 0)))
+    found = members_in_ranges(
+        spark.createDataFrame(asked, "item long, place long, starts long, ends long"),
+        spark.createDataFrame(events + events[:50], "item long, member long, place long, at long"),
+    )
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
