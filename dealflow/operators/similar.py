@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.operators.relational import top_k_per_group
 from dealflow.session import materialize, run_dir
 
-# Rows of a busy member are dealt over this many tasks.
+# Rows of a busy member are dealt over at least this many tasks.
 SPREAD = 16
+# Pairs that one task makes of its members' items, so that its memory does not grow with the input.
+TASK_PAIRS = 1_000_000
 SIGNATURE = ["size", "n_busy", "mark", "mark2"]
 
 
+def _tasks(pairs: float | None) -> int:
+    return max(1, math.ceil((pairs or 0) / TASK_PAIRS))
+
+
 def _quiet_pairs(quiet: DataFrame) -> DataFrame:
     """Pairs of items (a < b) with the number of quiet members that they share."""
-    left, right = (quiet.select("member", F.col("item").alias(side)) for side in ("a", "b"))
+    d = F.col("count")
+    made = quiet.groupBy("member").count().agg(F.sum(d * (d - 1) / 2)).first()[0]
+    # A stated number of tasks holds however few bytes the members take before they are paired.
+    dealt = quiet.repartition(_tasks(made), "member")
+    left, right = (dealt.select("member", F.col("item").alias(side)) for side in ("a", "b"))
     return left.join(right, "member").where("a < b").groupBy("a", "b").agg(F.count("*").alias("quiet"))
 
 
@@ -25,6 +37,7 @@ def _with_busy_members(pairs: DataFrame, profiles: DataFrame, busy: DataFrame) -
     The busy members of the item with fewer of them are looked up in the other item.
     """
     sizes = {side: profiles.select(F.col("item").alias(side), F.col("size").alias(f"{side}_size"), F.col("n_busy").alias(f"{side}_busy")) for side in "ab"}
+    tasks = _tasks(pairs.count())
     known = pairs.join(sizes["a"], "a").join(sizes["b"], "b")
     fewer = F.col("a_busy") <= F.col("b_busy")
     looked_up = (
@@ -32,14 +45,15 @@ def _with_busy_members(pairs: DataFrame, profiles: DataFrame, busy: DataFrame) -
         .select("a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("item"), F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other"))
         .join(busy, "item")
         .join(busy.withColumnRenamed("item", "other"), ["other", "member"])
+        .repartition(tasks, "a", "b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("more"))
     )
     shared = F.col("quiet") + F.coalesce("more", F.lit(0))
-    return known.join(looked_up, ["a", "b"], "left").select("a", "b", "a_size", "b_size", shared.alias("shared"))
+    return known.repartition(tasks, "a", "b").join(looked_up, ["a", "b"], "left").select("a", "b", "a_size", "b_size", shared.alias("shared"))
 
 
-def _by_busy_members(profiles: DataFrame, busy: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+def _by_busy_members(profiles: DataFrame, busy: DataFrame, wanted: DataFrame, k: int, folder: str) -> DataFrame:
     """For the ``wanted`` items, the best partners by busy members alone: (item, other, shared, similarity).
 
     Items with the same busy members and size have the same partners, so one of
@@ -47,12 +61,28 @@ def _by_busy_members(profiles: DataFrame, busy: DataFrame, wanted: DataFrame, k:
     """
     grouped = profiles.where("n_busy > 0").withColumn("head", F.min("item").over(Window.partitionBy(*SIGNATURE)))
     heads = grouped.where("item = head").select("head", "size")
-    rows = busy.withColumnRenamed("item", "head").join(heads, "head")
-    searching = rows.join(grouped.join(wanted, "item", "left_semi").select("head").distinct(), "head", "left_semi")
-    spread = F.pmod(F.xxhash64("head"), F.lit(SPREAD)).cast("int")
+    rows = materialize(busy.withColumnRenamed("item", "head").join(heads, "head"), f"{folder}/heads")
+    asking = grouped.join(wanted, "item", "left_semi").select("head").distinct()
+    searching = materialize(rows.join(asking, "head", "left_semi"), f"{folder}/searching")
+    made = F.col("searching") * F.col("near")
+    most, total = (
+        searching.groupBy("member")
+        .agg(F.count("*").alias("searching"))
+        .join(rows.groupBy("member").agg(F.count("*").alias("near")), "member")
+        .agg(F.max(made), F.sum(made))
+        .first()
+    )
+    parts, tasks = max(SPREAD, _tasks(most)), _tasks(total)
+    part = F.pmod(F.xxhash64("head"), F.lit(parts)).cast("int")
     found = (
-        searching.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-        .join(rows.select("member", spread.alias("part"), F.col("head").alias("near"), F.col("size").alias("near_size")), ["member", "part"])
+        searching.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        .repartition(tasks, "member", "part")
+        .join(
+            rows.select("member", part.alias("part"), F.col("head").alias("near"), F.col("size").alias("near_size")).repartition(
+                tasks, "member", "part"
+            ),
+            ["member", "part"],
+        )
         .groupBy("head", "size", "near", "near_size")
         .agg(F.count("*").alias("shared"))
         .withColumn("similarity", F.col("shared") / (F.col("size") + F.col("near_size") - F.col("shared")))
@@ -81,7 +111,7 @@ def most_similar(members: DataFrame, k: int, busy_from: int = 200) -> DataFrame:
     """
     folder = run_dir(members.sparkSession, "similar")
     members = materialize(members.select("item", "member").dropna().distinct(), f"{folder}/members")
-    often = members.groupBy("member").count().where(F.col("count") > busy_from).select("member")
+    often = materialize(members.groupBy("member").count().where(F.col("count") > busy_from).select("member"), f"{folder}/often")
     busy = materialize(members.join(often, "member", "left_semi"), f"{folder}/busy")
     marks = [F.bit_xor(F.when(F.col("is_busy"), F.xxhash64(F.lit(seed), "member"))) for seed in (1, 2)]
     profiles = materialize(
@@ -94,9 +124,10 @@ def most_similar(members: DataFrame, k: int, busy_from: int = 200) -> DataFrame:
     counted = _with_busy_members(pairs, profiles, busy).withColumn(
         "similarity", F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))
     )
-    turned = [counted.select(F.col(x).alias("item"), F.col(y).alias("other"), "shared", "similarity") for x, y in ("ab", "ba")]
+    ends = F.array(*[F.struct(F.col(x).alias("item"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
+    turned = counted.select(F.explode(ends).alias("ends"), "shared", "similarity").select("ends.*", "shared", "similarity")
     order = [F.desc("similarity"), F.col("other")]
-    first = materialize(top_k_per_group(turned[0].unionByName(turned[1]), ["item"], order, k), f"{folder}/first")
+    first = materialize(top_k_per_group(turned, ["item"], order, k), f"{folder}/first")
     last = first.where(F.col("rank") == k).select("item", F.col("similarity").alias("least"))
     wanted = (
         profiles.where("n_busy > 0")
@@ -104,7 +135,7 @@ def most_similar(members: DataFrame, k: int, busy_from: int = 200) -> DataFrame:
         .where(F.col("least").isNull() | (F.col("least") <= F.col("n_busy") / F.col("size")))
         .select("item")
     )
-    more = _by_busy_members(profiles, busy, materialize(wanted, f"{folder}/wanted"), k)
+    more = _by_busy_members(profiles, busy, materialize(wanted, f"{folder}/wanted"), k, folder)
     best = (
         first.drop("rank").unionByName(more).groupBy("item", "other").agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
     )

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.operators import ranges
+from dealflow.operators import ranges, similar
 from dealflow.operators.nearby import nearest_overlapping
 from dealflow.operators.ranges import in_ranges, members_in_ranges, utc_seconds
 from dealflow.operators.similar import most_similar
@@ -38,6 +38,20 @@ def test_similar_sets_with_one_member_everywhere(spark):
         assert got == want
 
 
+def test_tasks_grow_with_the_pairs_they_make(spark, monkeypatch):
+    monkeypatch.setattr(similar, "TASK_PAIRS", 100, raising=False)
+    # 40 members of 10 items each make 45 pairs each: few bytes, 1800 pairs.
+    rows = [(item, member) for member in range(40) for item in range(member, member + 10)]
+    pairs = similar._quiet_pairs(spark.createDataFrame(rows, "item long, member long"))
+    assert ", 18), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b): r.quiet for r in pairs.collect()} == Counter(
+        (a, b) for m in range(40) for a in range(m, m + 10) for b in range(a + 1, m + 10)
+    )
+    sets = spark.createDataFrame(rows, "item long, member long")
+    found = [{tuple(r) for r in most_similar(sets, 3, busy_from).collect()} for busy_from in (5, 200)]
+    assert found[0] == found[1] and len(found[0]) == 49 * 3
+
+
 def kilometres(a, b):
     (lat, lon), (lat2, lon2) = ([math.radians(x) for x in p[:2]] for p in (a, b))
     square = math.sin((lat - lat2) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon - lon2) / 2) ** 2
