@@ -14,6 +14,9 @@ lets a lost executor's work restart from the last save instead of the input.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +28,9 @@ from dealflow.functions.text import split_fields
 from dealflow.session import materialize, run_dir
 
 DAMPING = 0.85
+# Links in a partition: a round is short, so most of it would go into starting tasks if they were many.
+PARTITION_LINKS = 250_000
+LEAST_PARTITIONS = 12
 
 
 def parse_edges(lines: DataFrame, value: str = "value", separator: str = ",") -> DataFrame:
@@ -199,6 +205,20 @@ def mutual_groups(edges: DataFrame) -> DataFrame:
     return placed.join(sizes, "group_id").select("node", "group_id", "pages")
 
 
+@contextmanager
+def _fixed_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Shuffles into exactly ``n`` partitions, so that links and ranks of a page stay in the same one."""
+    wanted = {"spark.sql.shuffle.partitions": str(n), "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @dataclass
 class PageRankResult:
     """Final ranks and the number of rounds performed."""
@@ -207,6 +227,12 @@ class PageRankResult:
     rounds: int
 
 
+def _partitions(spark: SparkSession, links: int) -> int:
+    """Partitions that ``links`` fill, at least as many as a small cluster has cores."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(most, LEAST_PARTITIONS), math.ceil(links / PARTITION_LINKS))
+
+
 class _Graph:
     """Distinct edges with their source's out-degree, cached for the rounds.
 
@@ -223,12 +249,12 @@ class _Graph:
     """
 
     def __init__(self, edges: DataFrame, partitions: int | None):
-        spark = edges.sparkSession
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         dist = distinct_edges(edges)
         out_deg = dist.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
         with_deg = dist.join(out_deg, "src").persist(StorageLevel.MEMORY_AND_DISK)
-        share = max(1, -(-with_deg.count() // n))
+        links = with_deg.count()
+        n = partitions or _partitions(edges.sparkSession, links)
+        share = max(1, -(-links // n))
         salts = F.least(F.lit(n), F.ceil(F.col("out_degree") / F.lit(share))).cast("int")
         self.hot = (
             out_deg.filter(F.col("out_degree") > share)
@@ -264,30 +290,29 @@ class _Graph:
 
     def _joined(self, ranks: DataFrame) -> DataFrame:
         if not self.salted:
-            return self.edges.join(ranks, self.edges.src == ranks.node)
+            return self.edges.join(ranks.hint("shuffle_hash"), self.edges.src == ranks.node)
         copies = F.coalesce(F.col("salts"), F.lit(1))
         salted = ranks.join(F.broadcast(self.hot), "node", "left").select(
             "node", "rank", F.explode(F.sequence(F.lit(0), copies - 1)).alias("rank_salt")
         )
         return self.edges.join(
-            salted, (self.edges.src == salted.node) & (self.edges.salt == salted.rank_salt)
+            salted.hint("shuffle_hash"), (self.edges.src == salted.node) & (self.edges.salt == salted.rank_salt)
         )
 
-    def step(self, ranks: DataFrame, damping: float, all_nodes: DataFrame | None) -> DataFrame:
-        """One round: each ranked page sends rank / out-degree along its links."""
-        received = (
-            self._joined(ranks)
-            .select("dst", (F.col("rank") / F.col("out_degree")).alias("share"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum("share").alias("received"))
+    def step(self, ranks: DataFrame, damping: float, kept: DataFrame | None) -> DataFrame:
+        """One round: each ranked page sends rank / out-degree along its links.
+
+        ``kept`` has further rows of the sum: node, share and the rank ``before``.  Returns
+        node, rank (null if the page received no share) and before.
+        """
+        shares = self._joined(ranks).select(
+            F.col("dst").alias("node"), (F.col("rank") / F.col("out_degree")).alias("share"), F.lit(None).cast("double").alias("before")
         )
-        if all_nodes is not None:
-            received = all_nodes.join(received, "node", "left")
-        return received.select(
-            "node",
-            (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))).alias(
-                "rank"
-            ),
+        return (
+            (shares if kept is None else shares.unionAll(kept))
+            .groupBy("node")
+            .agg(F.sum("share").alias("received"), F.max("before").alias("before"))
+            .select("node", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"), "before")
         )
 
     def release(self) -> None:
@@ -346,32 +371,34 @@ def pagerank_run(
     base = run_dir(spark, "pagerank")
     cached: list[DataFrame] = []
     try:
-        all_nodes = graph.nodes() if keep_all_nodes else None
-        start = all_nodes if keep_all_nodes else graph.sources()
-        ranks = _save_round(start.withColumn("rank", F.lit(1.0)), base, 0)
-        if keep_all_nodes:
-            all_nodes = ranks.drop("rank")
-        done = 0
-        saved = True
-        while done < rounds:
-            new = graph.step(ranks, damping, all_nodes)
-            done += 1
-            saved = done % save_every == 0
-            if saved:
-                new = _save_round(new, base, done)
-            elif tolerance is not None:
-                new = new.persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(new)
-            stable = tolerance is not None and _is_stable(ranks, new, tolerance)
-            if saved:
-                for df in cached:
-                    df.unpersist()
-                cached.clear()
-            ranks = new
-            if stable:
-                break
-        if not saved:
-            ranks = _save_round(ranks, base, done)
+        with _fixed_partitions(spark, graph.partitions):
+            start = graph.nodes() if keep_all_nodes else graph.sources()
+            ranks = _save_round(start.withColumn("rank", F.lit(1.0)), base, 0)
+            # Pages that keep a rank whatever they receive get a share of 0.
+            least = F.lit(0.0 if keep_all_nodes else None).cast("double").alias("share")
+            kept = ranks.select("node", least, F.lit(None).cast("double").alias("before")) if keep_all_nodes else None
+            done = 0
+            saved = stable = False
+            while done < rounds and not stable:
+                if tolerance is not None:
+                    # Old ranks go through the same sum, which saves joining them with the new ones.
+                    kept = ranks.select("node", least, F.col("rank").alias("before"))
+                moved = graph.step(ranks, damping, kept)
+                done += 1
+                saved = done % save_every == 0
+                if saved:
+                    moved = _save_round(moved, base, done)
+                elif tolerance is not None:
+                    moved = moved.persist(StorageLevel.MEMORY_AND_DISK)
+                    cached.append(moved)
+                stable = tolerance is not None and _is_stable(moved, tolerance)
+                if saved:
+                    for df in cached:
+                        df.unpersist()
+                    cached.clear()
+                ranks = moved.where("rank IS NOT NULL").select("node", "rank")
+            if done and not saved:
+                ranks = _save_round(ranks, base, done)
         return PageRankResult(ranks, done)
     finally:
         for df in cached:
@@ -379,20 +406,8 @@ def pagerank_run(
         graph.release()
 
 
-def _is_stable(old: DataFrame, new: DataFrame, tolerance: float) -> bool:
+def _is_stable(moved: DataFrame, tolerance: float) -> bool:
     """Same ranked pages and no rank moved by more than ``tolerance``."""
-    o = old.select("node", F.col("rank").alias("old"))
-    n = new.select("node", F.col("rank").alias("new"))
-    row = (
-        o.join(n, "node", "full_outer")
-        .agg(
-            F.sum(F.when(F.col("old").isNull() | F.col("new").isNull(), 1).otherwise(0)).alias(
-                "changed_nodes"
-            ),
-            F.max(F.abs(F.col("new") - F.col("old"))).alias("max_move"),
-        )
-        .first()
-    )
-    changed = row["changed_nodes"] or 0
-    move = row["max_move"] if row["max_move"] is not None else 0.0
-    return changed == 0 and move <= tolerance
+    same = F.col("rank").isNotNull() & F.col("before").isNotNull()
+    row = moved.agg(F.count_if(~same).alias("changed"), F.max(F.abs(F.col("rank") - F.col("before"))).alias("most")).first()
+    return row["changed"] == 0 and (row["most"] or 0.0) <= tolerance

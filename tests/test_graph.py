@@ -75,6 +75,21 @@ def test_until_stable_law(spark):
     assert max(abs(again[k] - final[k]) for k in final) <= 1e-5
 
 
+def test_partitions_follow_the_links(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        g = graph._Graph(edges(spark, SAMPLE), None)
+        try:
+            assert g.partitions == g.edges.rdd.getNumPartitions() == 12
+        finally:
+            g.release()
+        assert graph.pagerank_run(edges(spark, SAMPLE), 3, tolerance=1e-6).rounds == 3
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def brute_pagerank(pairs, rounds, keep_all=False):
     edges = sorted(set(pairs))
     out = {}
