@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dealflow.plans import feed as feed_plans
 from dealflow.plans import files as file_plans
 from dealflow.schemas import DEALS
+from dealflow.session import materialize
 from dealflow.sources import files, tables
 
 
@@ -118,3 +119,13 @@ def test_feed_load_appends_to_a_table_with_rows(spark, small, tmp_folder):
         assert feed_plans.load_feed_files(spark, daily, table, state_folder=state).count() == 60
     tables.append_once(spark.table(table), table, f"{state}/rows/0")
     assert spark.table(table).count() == 60
+
+
+def test_working_copies_of_texts_are_packed(spark, tmp_folder):
+    texts = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text")).coalesce(1)
+    plain = os.path.join(tmp_folder, "plain")
+    texts.write.option("compression", "snappy").parquet(plain)
+    packed = os.path.join(tmp_folder, "packed")
+    assert materialize(texts, packed).exceptAll(texts).isEmpty()
+    size = {folder: sum(entry.stat().st_size for entry in os.scandir(folder)) for folder in (plain, packed)}
+    assert size[packed] < 0.8 * size[plain]
