@@ -94,6 +94,39 @@ def test_top_k_leaves_out_items_too_short_to_matter(spark):
     assert found == [{"user_id": [2, 2], "item_id": [7, 8], "score": [0.0, 0.0]}]
 
 
+def test_users_settled_by_the_longest_items_are_not_searched_again(spark, monkeypatch):
+    monkeypatch.setattr(factors, "LEADERS", 20)
+    rng = np.random.default_rng(7)
+    i = {iid: v * (10.0 if iid % 20 == 3 else 0.5) for iid, v in enumerate(rng.normal(size=(400, 3)))}
+    i[50] = i[43].copy()  # ties with a long item
+    i[60], i[61] = np.zeros(3), np.zeros(3)
+    u = {uid: rng.normal(size=3) for uid in range(200)} | {200: np.zeros(3), 201: np.zeros(3)}
+    users, items = (
+        spark.createDataFrame([(k, v.tolist()) for k, v in side.items()], "id bigint, features array<double>") for side in (u, i)
+    )
+    got = factors.top_k_scores(users, items, 4, block_size=8).orderBy("user_id", "rank").collect()
+    want = brute_top_k(u, i, 4)
+    assert [(r["user_id"], r["item_id"]) for r in got] == [(uid, iid) for uid in u for iid, _ in want[uid]]
+    assert [r["score"] for r in got] == pytest.approx([score for uid in u for _, score in want[uid]], abs=1e-9)
+    # The first comparison settles users without a length and most others; only the rest take their vector along.
+    leaders = sorted(({"id": k, "features": v.tolist(), "length": float(np.linalg.norm(v))} for k, v in i.items()), key=lambda r: -r["length"])[:20]
+    batch = pa.RecordBatch.from_pydict({"id": list(u), "features": [v.tolist() for v in u.values()]})
+    rows = next(factors._starter(leaders, [0, 1, 2, 3], 4)([batch])).to_pylist()
+    assert rows[200]["item_ids"] == [0, 1, 2, 3] and rows[200]["scores"] == [0.0] * 4
+    assert 0 < sum(r["item_ids"] is None for r in rows) < 100
+    assert all((r["item_ids"] is None) != (r["features"] is None) for r in rows)
+    for r in rows:
+        assert r["item_ids"] is None or r["item_ids"] == [iid for iid, _ in want[r["id"]]]
+
+
+def test_scores_that_are_no_numbers_stay_greatest(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0])], "id bigint, features array<double>")
+    vectors = [(10, [3.0, 0.0]), (11, [float("nan"), 0.0]), (12, [float("inf"), 1.0]), (13, [5.0, 1.0])]
+    items = spark.createDataFrame(vectors, "id bigint, features array<double>")
+    got = factors.top_k_scores(users, items, 3).orderBy("user_id", "rank").collect()
+    assert [(r["user_id"], r["item_id"]) for r in got] == [(1, 11), (1, 12), (1, 13), (2, 11), (2, 12), (2, 10)]
+
+
 def test_top_k_without_items_is_empty(spark):
     users = spark.createDataFrame([(1, [1.0, 2.0])], "id bigint, features array<double>")
     assert factors.top_k_scores(users, users.limit(0), 5).collect() == []
