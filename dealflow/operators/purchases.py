@@ -65,9 +65,16 @@ def dedup(purchases: DataFrame) -> DataFrame:
 
 def latest_state(purchases: DataFrame) -> DataFrame:
     """One row per purchase id: greatest charged_at, then greatest state, then the
-    greatest row compared column by column as text (null lowest everywhere)."""
-    order = [F.col("charged_at"), F.col("aasm_state"), *text_tiebreak(purchases)]
-    return latest_per_key(purchases.select(*PURCHASE_COLUMNS), "purchase_id", order)
+    greatest row compared column by column as text (null lowest everywhere).
+
+    Every value is compared as text, so only the text is shuffled and numbers are
+    read back from it, which is exact: numbers beside their text would need half as
+    much again.
+    """
+    texts = purchases.select("purchase_id", *text_tiebreak(purchases.drop("purchase_id")))
+    order = [F.col("charged_at"), F.col("aasm_state"), *text_tiebreak(texts.drop("purchase_id"))]
+    latest = latest_per_key(texts, "purchase_id", order)
+    return latest.select(*[F.col(c).cast(purchases.schema[c].dataType) for c in PURCHASE_COLUMNS])
 
 
 # ---------------------------------------------------------------------------

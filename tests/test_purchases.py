@@ -66,6 +66,23 @@ def test_latest_state_order(spark):
     assert got[3]["city_id"] == 9  # "9" > "10" as text
 
 
+def test_latest_state_shuffles_each_value_once_and_keeps_it_exact(spark):
+    # Purchases with extreme and empty values made up for the test.
+    extremes = [
+        {"purchase_id": 1, "person_id": -(2**63), "city_id": 2**31 - 1, "latitude": -0.0, "longitude": 1.401298464324817e-45, "revenue_at_offer_end": 0.1 + 0.2},
+        {"purchase_id": 2, "latitude": math.inf, "longitude": 16777216.0, "revenue_at_offer_end": 5e-324, "promo_code": "", "deal_type": "null"},
+        {"purchase_id": 3, "net_revenue_at_offer_end": 1.7976931348623157e308, "revenue_at_offer_end": 2e-3, "discount": 0.10000000149011612},
+        {"purchase_id": 4},
+        {"purchase_id": 5, "revenue_at_offer_end": math.nan, "latitude": -math.inf},
+    ]
+    df = rows(spark, extremes * 3)
+    latest = ops.latest_state(df)
+    assert latest.dtypes == df.dtypes
+    assert sorted(map(str, latest.collect())) == sorted(map(str, rows(spark, extremes).collect()))
+    # Spark names the columns that it computes for a window's order _w0, _w1, ...
+    assert "_w0" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_feed_merge(spark):
     # Current rows and feed rows made up for the test.
     base = rows(
