nearby_deals: search only the cells that can hold a near deal

Symptom: finding the nearest of 27,370 deals wrote 109 MB of shuffle, many times the deals table.
Evidence: each deal was sent to all 27 cells around it although the globe's surface passes through about half of them; each round of the search also shuffled the deals of all seven cell sizes, and results were shuffled again to pick the finished ones.
Fix: skip cells that the surface misses or that are too far away, shuffle only the cell sizes in use, number cells with one long, drop pairs beyond the searched distance before ranking, and mark finished deals while they are ranked.
Effect: at 1 GB of input CPU 510 -> 413 s, shuffle 1.61 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.11 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 461 -> 222 MB; at 6 GB of input CPU 2126 -> 1303 s, shuffle 9.90 -> 4.38 GB, spill 3.26 -> 0.11 GB, read 1.44 -> 0.67 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 1049 -> 923 MB; with hot keys, at 1 GB of input CPU 576 -> 432 s, shuffle 1.61 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.11 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 461 -> 222 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.operators.relational import top_k_per_group
@@ -15,6 +15,8 @@ EARTH_KM = 6371.0
 LEVELS = 7
 COARSEST = 2.1
 FINER = 8
+# More than a level has cells along an axis.
+AXIS = 2**18
 # A search starts at the coarsest level where its own cell has up to this many points.
 CROWD = 32
 
@@ -30,19 +32,39 @@ def _edge(level: Column) -> Column:
     return F.lit(COARSEST) / F.pow(F.lit(float(FINER)), level)
 
 
-def _cells(level: Column, around: bool = False) -> Column:
-    """The cell of a point at a level, or that cell and all cells that touch it.
+def _position(level: Column) -> list[Column]:
+    """A point of the unit sphere in edges of a level's cells.
 
-    Cells are cubes around points of a unit sphere, so neither the poles nor
+    Cells are cubes around points of the sphere, so neither the poles nor
     longitude 180 cut neighbours apart.
     """
     north, east = F.radians("lat"), F.radians("lon")
-    position = [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
-    places = [F.floor(x / _edge(level)) for x in position]
-    if not around:
-        return F.struct(*(place.alias(axis) for place, axis in zip(places, "xyz")))
-    steps = [F.struct(F.lit(i).alias("x"), F.lit(j).alias("y"), F.lit(k).alias("z")) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
-    return F.transform(F.array(*steps), lambda step: F.struct(*((place + step[axis]).alias(axis) for place, axis in zip(places, "xyz"))))
+    return [x / _edge(level) for x in (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))]
+
+
+def _number(level: Column, places: list[Column]) -> Column:
+    """One number for each cell of each level."""
+    return reduce(lambda number, place: number * AXIS + place + AXIS // 2, places, level.cast("long"))
+
+
+def _cell(level: Column) -> Column:
+    """The cell of a point at a level."""
+    return _number(level, [F.floor(x) for x in _position(level)])
+
+
+def _with_cells_around(points: DataFrame) -> DataFrame:
+    """A row for each cell that can hold points within an edge of a point: close enough, and met by the sphere."""
+    level, gap, nearest, farthest = F.col("level"), F.lit(0.0), F.lit(0.0), F.lit(0.0)
+    for axis, x in zip("xyz", _position(level)):
+        points = points.withColumn(axis, F.explode(F.sequence(F.floor(x) - 1, F.floor(x) + 1)))
+        low, high = F.col(axis), F.col(axis) + 1
+        gap += F.pow(F.greatest(low - x, x - high, F.lit(0.0)), 2)
+        nearest += F.pow(F.greatest(low, -high, F.lit(0)), 2)
+        farthest += F.pow(F.greatest(high, -low), 2)
+    radius = F.pow(1 / _edge(level), 2)
+    # The margin is for rounding.
+    met = (nearest <= radius * (1 + 1e-9)) & (farthest >= radius * (1 - 1e-9))
+    return points.where((gap <= 1) & met).withColumn("cell", _number(level, [F.col(axis) for axis in "xyz"])).drop(*"xyz")
 
 
 def _neighbours(pairs: DataFrame) -> DataFrame:
@@ -52,9 +74,10 @@ def _neighbours(pairs: DataFrame) -> DataFrame:
     return pairs.where(overlap).select("id", "level", F.col("other.id").alias("neighbour_id"), distance.alias("distance_km"))
 
 
-def _complete(found: DataFrame, k: int, within: Column) -> DataFrame:
-    """Ids that have k neighbours within a distance."""
-    return found.where((F.col("rank") == k) & within).select("id")
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """The k nearest neighbours of each searching point, and whether it has so many or searched everywhere."""
+    found = top_k_per_group(pairs, ["id"], [F.col("distance_km"), F.col("neighbour_id")], k)
+    return found.withColumn("complete", F.max((F.col("rank") == k) | (F.col("level") == 0)).over(Window.partitionBy("id")))
 
 
 def nearest_overlapping(points: DataFrame, k: int) -> DataFrame:
@@ -65,8 +88,7 @@ def nearest_overlapping(points: DataFrame, k: int) -> DataFrame:
     Returns id, rank, neighbour_id and distance_km; a point with fewer
     neighbours has them all.
 
-    Every point searches its own cell and those that touch it, which hold all points
-    within an edge.  Points with fewer than k neighbours so near search again in
+    Every point searches the cells that hold all points within an edge of it.  Points with fewer than k neighbours so near search again in
     cells eight times as wide.  Where many points share one spot, each first
     meets only a few of them: k neighbours at no distance cannot be bettered.
 
@@ -75,34 +97,35 @@ def nearest_overlapping(points: DataFrame, k: int) -> DataFrame:
     """
     folder = run_dir(points.sparkSession, "nearby")
     points = materialize(points.select("id", "lat", "lon", "starts", "ends").dropna(), f"{folder}/points")
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))
-    placed = points.withColumn("level", levels).withColumn("cell", _cells(F.col("level")))
-    crowds = placed.groupBy("level", "cell").count()
-    start = placed.join(crowds.where(F.col("count") <= CROWD).hint("merge"), ["level", "cell"]).groupBy("id").agg(F.min("level").alias("level"))
+    placed = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))).withColumn("cell", _cell(F.col("level")))
+    crowds = placed.groupBy("cell").count()
+    start = (
+        placed.select("id", "level", "cell")
+        .join(crowds.where(F.col("count") <= CROWD).hint("merge"), "cell")
+        .groupBy("id")
+        .agg(F.min("level").alias("level"))
+    )
     other = F.struct("id", "lat", "lon", "starts", "ends").alias("other")
-    targets = materialize(placed.select("level", "cell", other), f"{folder}/targets")
-    order = [F.col("distance_km"), F.col("neighbour_id")]
 
     spots = points.groupBy("lat", "lon").count().where(F.col("count") > CROWD)
     share = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / CROWD))
     crowded = points.join(spots.hint("merge"), ["lat", "lon"]).withColumn("share", share).drop("count").withColumn("level", F.lit(LEVELS))
     met = crowded.join(crowded.select("lat", "lon", "share", other).hint("merge"), ["lat", "lon", "share"])
-    results = [materialize(top_k_per_group(_neighbours(met), ["id"], order, k), f"{folder}/spots")]
-    done = _complete(results[0], k, F.lit(True))
-    results[0] = results[0].join(done.hint("merge"), "id", "left_semi")
+    found = materialize(_nearest(_neighbours(met), k), f"{folder}/spots")
+    results = [found.where("complete")]
 
-    searching = points.join(start.hint("merge"), "id", "left").fillna(LEVELS - 1, "level").join(done.hint("merge"), "id", "left_anti")
+    searching = points.join(start.hint("merge"), "id", "left").fillna(LEVELS - 1, "level")
     for step in range(LEVELS):
-        searching = materialize(searching, f"{folder}/{step}/searching")
-        if searching.isEmpty():
+        done = found.where("complete AND rank = 1").select("id")
+        searching = materialize(searching.join(done.hint("merge"), "id", "left_anti"), f"{folder}/{step}/searching")
+        levels = [row.level for row in searching.select("level").distinct().collect()]
+        if not levels:
             break
-        asked = searching.withColumn("cell", F.explode(_cells(F.col("level"), around=True)))
-        found = materialize(
-            top_k_per_group(_neighbours(asked.join(targets.hint("merge"), ["level", "cell"])), ["id"], order, k), f"{folder}/{step}/found"
-        )
-        # The straight line between two points is shorter than the way over the globe.
+        targets = placed.where(F.col("level").isin(levels)).select("cell", other)
+        pairs = _neighbours(_with_cells_around(searching).join(targets.hint("merge"), "cell"))
+        # Cells hold all points within an edge. The straight line between two points is shorter than the way over the globe.
         near = (F.col("distance_km") <= 0.999 * EARTH_KM * _edge(F.col("level"))) | (F.col("level") == 0)
-        done = _complete(found, k, near).unionByName(searching.where("level = 0").select("id")).distinct()
-        results.append(found.join(done.hint("merge"), "id", "left_semi"))
-        searching = searching.join(done.hint("merge"), "id", "left_anti").withColumn("level", F.col("level") - 1)
+        found = materialize(_nearest(pairs.where(near), k), f"{folder}/{step}/found")
+        results.append(found.where("complete"))
+        searching = searching.where("level > 0").withColumn("level", F.col("level") - 1)
     return reduce(DataFrame.unionByName, results).select("id", "rank", "neighbour_id", "distance_km")

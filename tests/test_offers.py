@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.operators import ranges, similar
+from dealflow.operators import nearby, ranges, similar
 from dealflow.operators.nearby import nearest_overlapping
 from dealflow.operators.ranges import in_ranges, members_in_ranges, utc_seconds
 from dealflow.operators.similar import most_similar
@@ -94,6 +94,32 @@ def test_nearest_on_the_globe(spark):
     check_nearest(found, points, 4)
 
 
+def test_few_cells_hold_all_points_within_an_edge(spark):
+    rng = random.Random(2)
+    places = [(90.0, 0.0), (-90.0, 7.0), (0.0, 0.0), (0.0, 180.0), (0.0, -180.0), (0.0, 90.0)]
+    places += [(math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for _ in range(100)]
+    rows = []
+    for level in range(nearby.LEVELS):
+        reach = math.degrees(0.999 * nearby.COARSEST / nearby.FINER**level)
+        for lat, lon in places:
+            near = max(-90.0, min(90.0, lat + rng.uniform(-1, 1) * reach))
+            rows.append((len(rows), level, lat, lon, near, lon))
+    points = spark.createDataFrame(rows, "id long, level int, lat double, lon double, near_lat double, near_lon double")
+    searched = nearby._with_cells_around(points.select("id", "level", "lat", "lon"))
+    near = points.select("id", "level", F.col("near_lat").alias("lat"), F.col("near_lon").alias("lon"))
+    assert near.withColumn("cell", nearby._cell(F.col("level"))).join(searched.select("id", "cell"), ["id", "cell"]).count() == len(rows)
+    # A cell and those that touch it are 27; the sphere passes through about half of them.
+    assert searched.count() < 15 * len(rows)
+
+
+def test_near_points_without_rows_and_with_repeated_rows(spark):
+    kind = "id long, lat double, lon double, starts string, ends string"
+    assert nearest_overlapping(spark.createDataFrame([], kind), 2).count() == 0
+    rows = [(1, 1.0, 1.0, "a", "c"), (2, 1.0, 2.0, "b", "d"), (3, 50.0, 1.0, "x", "z")] * 2 + [(None, 1.0, 1.0, "a", "c")]
+    found = nearest_overlapping(spark.createDataFrame(rows, kind), 3)
+    assert sorted((r.id, r.rank, r.neighbour_id) for r in found.collect()) == [(1, 1, 2), (1, 2, 2), (1, 3, 2), (2, 1, 1), (2, 2, 1), (2, 3, 1)]
+
+
 def test_nearby_deals(spark, medium):
     table = spark.read.parquet(f"{medium}/deals.parquet")
     lat, lon = offers.coordinates(F.col("lat_long_array"))
